@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwise import HOME_PARK_ID
-from waitwise.functions.names import map_distinct, name_key, unaccent
+from waitwise.functions import names as name_fn
 from waitwise.operators import calendars, dedup, live, observations, profiles
 from waitwise.operators.forecast import queue_forecast as _queue_forecast
 from waitwise.plans import cleaning, loading
@@ -214,12 +214,12 @@ def _stored_names(spark, root):
     return _t(spark, root, "wait_history").select("ride_name").distinct()
 
 
-def name_key_names(spark, root):
-    return _stored_names(spark, root).select("ride_name", name_key(F.col("ride_name")).alias("name_key"))
+def name_key(spark, root):
+    return _stored_names(spark, root).select("ride_name", name_fn.name_key(F.col("ride_name")).alias("name_key"))
 
 
 def unaccent_names(spark, root):
-    return _stored_names(spark, root).select("ride_name", unaccent(F.col("ride_name")).alias("unaccented"))
+    return _stored_names(spark, root).select("ride_name", name_fn.unaccent(F.col("ride_name")).alias("unaccented"))
 
 
 def apply_aliases(spark, root, rule_set: str = "dashboard"):
@@ -232,7 +232,7 @@ def apply_aliases(spark, root, rule_set: str = "dashboard"):
 def canonical_names(spark, root):
     from waitwise.functions.names import alias_table
 
-    names = map_distinct(_stored_names(spark, root), "ride_name", "__key", name_key)
+    names = name_fn.map_distinct(_stored_names(spark, root), "ride_name", "__key", name_fn.name_key)
     keys = alias_table(_t(spark, root, "name_aliases"), [exports.UPPER_KEYS]).withColumnRenamed("alias", "__key")
     out = names.join(keys, "__key", "left")
     return out.select("ride_name", F.coalesce("canonical", "ride_name").alias("canonical"))
