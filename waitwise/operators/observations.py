@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from waitwise import FACT_COLUMNS, HOME_PARK_ID, HOME_ZONE
 from waitwise.dims import keep_allowed, small, with_zone
-from waitwise.functions.time import local_wall, ts_to_second, wall_micros_of_day
+from waitwise.functions.time import ts_to_second
+from waitwise.operators.localtime import with_local_parts
 from waitwise.sources.calendar import load_operating_calendar
 
 
@@ -23,15 +24,7 @@ def attach_timezone(obs: DataFrame, venues: DataFrame) -> DataFrame:
 
 def with_local_time(obs: DataFrame, venues: DataFrame) -> DataFrame:
     """Add zone, local_ts (wall time, DST-aware), local_date, year, hour and minute."""
-    z = with_zone(obs, venues)
-    local = local_wall(F.col("timestamp_utc"), F.col("zone"))
-    return (
-        z.withColumn("local_ts", local)
-        .withColumn("local_date", F.to_date("local_ts"))
-        .withColumn("year", F.year("local_ts"))
-        .withColumn("hour", F.hour("local_ts"))
-        .withColumn("minute", F.minute("local_ts"))
-    )
+    return with_local_parts(with_zone(obs, venues))
 
 
 def keep_rides(obs: DataFrame, attractions: DataFrame, list_name: str = "clean") -> DataFrame:
@@ -75,9 +68,8 @@ def derive_open_flag(obs: DataFrame, rule: str = "zero_closes") -> DataFrame:
 
 def keep_local_hours(obs: DataFrame, venues: DataFrame, lo: int = 8, hi: int = 22) -> DataFrame:
     """Rows whose local whole hour is in [lo, hi]; adds local_ts."""
-    z = with_zone(obs, venues, "__zone")
-    local = z.withColumn("local_ts", local_wall(F.col("timestamp_utc"), F.col("__zone")))
-    return local.where(F.hour("local_ts").between(lo, hi)).select(*obs.columns, "local_ts")
+    z = with_local_parts(with_zone(obs, venues, "__zone"), zone_col="__zone", parts=("local_ts", "hour"))
+    return z.where(F.col("hour").between(lo, hi)).select(*obs.columns, "local_ts")
 
 
 def slice_day(obs: DataFrame, venues: DataFrame, park_id: int, day: str) -> DataFrame:
@@ -92,9 +84,8 @@ def slice_day(obs: DataFrame, venues: DataFrame, park_id: int, day: str) -> Data
     near = obs.where(
         (F.col("park_id") == park_id) & (F.col("timestamp_utc") >= lo) & (F.col("timestamp_utc") < hi)
     )
-    z = with_zone(near, venues, "__zone")
-    local = z.withColumn("local_ts", local_wall(F.col("timestamp_utc"), F.col("__zone")))
-    return local.where(F.to_date("local_ts") == d).select(*obs.columns, "local_ts")
+    z = with_local_parts(with_zone(near, venues, "__zone"), zone_col="__zone", parts=("local_ts", "local_date"))
+    return z.where(F.col("local_date") == d).select(*obs.columns, "local_ts")
 
 
 def attach_land(obs: DataFrame, attractions: DataFrame, default: str = "Outros",
@@ -120,21 +111,19 @@ def with_calendar(rows: DataFrame, operating_days: DataFrame, date_col: str,
 def keep_open_days(obs: DataFrame, operating_days: DataFrame, park_id: int = HOME_PARK_ID,
                    zone: str = HOME_ZONE) -> DataFrame:
     """Home-park rows whose local date is an open day given once in the calendar."""
-    rows = obs.where(F.col("park_id") == park_id).withColumn(
-        "__date", F.to_date(local_wall(F.col("timestamp_utc"), F.lit(zone)))
-    )
-    joined = with_calendar(rows, operating_days, "__date", park_id)
+    rows = with_local_parts(obs.where(F.col("park_id") == park_id).withColumn("__zone", F.lit(zone)),
+                            zone_col="__zone", parts=("local_date",), prefix="__")
+    joined = with_calendar(rows, operating_days, "__local_date", park_id)
     return joined.where(F.col("park_open") == F.lit(True)).select(*obs.columns)
 
 
 def keep_opening_hours(obs: DataFrame, operating_days: DataFrame, park_id: int = HOME_PARK_ID,
                        zone: str = HOME_ZONE) -> DataFrame:
     """As :func:`keep_open_days`, and opening <= local time of day <= closing."""
-    rows = obs.where(F.col("park_id") == park_id).withColumn(
-        "__wall", local_wall(F.col("timestamp_utc"), F.lit(zone))
-    ).withColumn("__date", F.to_date("__wall"))
-    joined = with_calendar(rows, operating_days, "__date", park_id)
-    tod = wall_micros_of_day(F.col("__wall"))
+    rows = with_local_parts(obs.where(F.col("park_id") == park_id).withColumn("__zone", F.lit(zone)),
+                            zone_col="__zone", parts=("local_micros", "local_date"), prefix="__")
+    joined = with_calendar(rows, operating_days, "__local_date", park_id)
+    tod = F.pmod(F.col("__local_micros"), F.lit(86_400_000_000))
     keep = (F.col("park_open") == F.lit(True)) & tod.between(F.col("opening_us"), F.col("closing_us"))
     return joined.where(keep).select(*obs.columns)
 

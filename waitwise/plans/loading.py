@@ -15,7 +15,8 @@ from waitwise.functions.cast import try_cast
 
 from waitwise import FACT_COLUMNS, FIXED_OFFSET_HOURS, HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
 from waitwise.dims import keep_allowed, small
-from waitwise.functions.time import local_wall, ts_to_second
+from waitwise.functions.time import ts_to_second
+from waitwise.operators.localtime import with_local_parts
 from waitwise.operators.observations import attach_land, new_rows_only, open_flag
 from waitwise.sinks import append_observations
 from waitwise.sources.archive import archive_to_utc
@@ -63,9 +64,9 @@ def backfill_home_gap_rows(lines: DataFrame, attractions: DataFrame, aliases: Da
     name = base_name(F.col("source_file"))
     day = F.try_to_date(F.regexp_extract(name, HOME_FILE_PATTERN, 1), "yyyy-MM-dd")
     files = lines.where(name.rlike(HOME_FILE_PATTERN) & day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    parsed = keep_allowed(parse_poll_lines(files), attractions, "live", id_col="id")
-    hour = F.hour(local_wall(F.col("collected_at"), F.lit(HOME_ZONE)))
-    kept = parsed.where(hour.between(lo_hour, hi_hour)).withColumn("is_open", open_flag("zero_closes"))
+    parsed = keep_allowed(parse_poll_lines(files), attractions, "live", id_col="id").withColumn("__zone", F.lit(HOME_ZONE))
+    local = with_local_parts(parsed, ts_col="collected_at", zone_col="__zone", parts=("hour",), prefix="__")
+    kept = local.where(F.col("__hour").between(lo_hour, hi_hour)).withColumn("is_open", open_flag("zero_closes"))
     kept = kept.where(F.col("wait_time").isNull() | (F.col("wait_time") <= 300))
     rows = kept.select(
         F.lit(HOME_PARK_ID).cast("bigint").alias("park_id"),
