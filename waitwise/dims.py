@@ -9,15 +9,26 @@ from waitwise import HOME_PARK_ID
 
 # Largest dimension broadcast on a hint. Bigger tables are joined normally
 # and adaptive execution chooses the strategy from run-time sizes.
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else return it unhinted.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters and projections)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-    The check runs a count on the dimension (cheap: dimensions are tiny
-    tables), so the hint is only given to data whose size is known.
+
+def small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` when its estimated size is at most ``limit`` bytes, else return it unhinted.
+
+    The estimate comes from file sizes in the optimized plan, so the check
+    runs no job; dimensions read from files get the hint only when their
+    files are small.
     """
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+
+
+def small_rows(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``limit`` rows (checked with a count job)."""
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 

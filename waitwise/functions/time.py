@@ -48,11 +48,16 @@ def instant_from_micros(micros: Column) -> Column:
 def parse_utc_instant(text: Column | str) -> Column:
     """Parse an ISO stamp as a UTC instant; a stamp without a zone is read as UTC.
 
-    ``2024-09-24T12:09:20.000Z`` and ``2024-09-24 12:09:20`` both parse;
-    anything else (such as ``not available``) gives null.
+    ``2024-09-24T12:09:20.000Z``, ``2024-09-24 12:09:20+00:00`` and
+    ``2024-09-24 12:09:20`` all parse; anything else (such as
+    ``not available``) gives null. The zone test uses plain string checks:
+    handing the parser an invalid zone suffix would make it raise and catch
+    an exception for every row.
     """
     t = F.trim(_col(text))
-    has_zone = t.rlike(r"(Z|[+-]\d\d:?\d\d)$")
+    has_zone = t.endswith(F.lit("Z")) | (
+        F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == F.lit(":"))
+    )
     return try_cast(F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z"))), "timestamp")
 
 

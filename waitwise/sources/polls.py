@@ -5,8 +5,9 @@ Each collector CSV has its own header (line 0), its own delimiter (``;`` or
 header by position to every file, would silently swap columns. Instead the
 header of each file is split once, joined to that file's lines on
 ``source_file``, and every value is looked up by header name. Everything runs
-as built-in expressions; the header join is a plain equi-join that adaptive
-execution broadcasts when the header side is small.
+as built-in expressions. The header table has one row per file (collectors
+write one file per park and day), so after a row-count check it is
+broadcast and the lines themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from waitwise.functions.cast import try_cast
 
 from waitwise import HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
-from waitwise.dims import small
+from waitwise.dims import small, small_rows
 from waitwise.functions.time import parse_utc_instant
 
 POLL_COLUMNS = ["id", "name", "is_open", "wait_time", "last_updated_api", "collected_at", "land"]
@@ -87,7 +88,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Adds ``fields``, ``header_fields``, ``delimiter`` and ``too_long`` (more
     fields than the header). Blank lines and the header itself are left out.
     """
-    headers = file_headers(lines)
+    headers = small_rows(file_headers(lines))
     data = _data_lines(lines)
     joined = data.join(headers, "source_file")
     fields = split_fields(F.col("line"), F.col("delimiter"))
