@@ -106,6 +106,13 @@ def queue_forecast(spark, root, horizon_days: int = 7):
                            _t(spark, root, "operating_days"), horizon_days=horizon_days)
 
 
+def forecast_backtest(spark, root, holdout_days: int = 28):
+    from waitwise.operators.forecast import forecast_backtest as _backtest
+
+    return _backtest(_t(spark, root, "wait_history"), _t(spark, root, "venues"),
+                     _t(spark, root, "operating_days"), holdout_days=holdout_days)
+
+
 # --- archive calendars ----------------------------------------------------
 
 def daily_average_archive(spark, root):
