@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from waitwise.dims import small
+from waitwise.dims import small, small_rows
 
 
 def name_key_text(text: str | None) -> str:
@@ -80,10 +80,12 @@ def map_distinct(
     """Add ``target = fn(source)`` computing ``fn`` once per distinct value.
 
     The distinct values are deduplicated map-side before the shuffle, so the
-    cost of ``fn`` grows with the number of names, not rows. A null source
-    keeps its own entry and is joined with a null-safe equality.
+    cost of ``fn`` grows with the number of names, not rows. The lookup is
+    broadcast after a row-count check, so the rows are not shuffled by name
+    (a name can carry a large share of them). A null source keeps its own
+    entry and is joined with a null-safe equality.
     """
-    lookup = df.select(F.col(source).alias("__value")).distinct().select(
+    lookup = small_rows(df.select(F.col(source).alias("__value")).distinct()).select(
         "__value", fn(F.col("__value")).alias(target)
     )
     joined = df.join(lookup, df[source].eqNullSafe(lookup["__value"]), "left")

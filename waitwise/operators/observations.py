@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitwise import FACT_COLUMNS, HOME_PARK_ID, HOME_ZONE
-from waitwise.dims import keep_allowed, small, with_zone
+from waitwise.dims import keep_allowed, small, small_rows, with_zone
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.localtime import with_local_parts
 from waitwise.sources.calendar import load_operating_calendar
@@ -128,9 +128,29 @@ def keep_opening_hours(obs: DataFrame, operating_days: DataFrame, park_id: int =
     return joined.where(keep).select(*obs.columns)
 
 
-def stored_keys(existing: DataFrame, park_id: int | None = None) -> DataFrame:
-    """Distinct (park_id, ride_id, second) keys of stored fact rows."""
+def _utc_day(ts):
+    return F.floor(F.unix_micros(ts) / 86_400_000_000)
+
+
+def stored_keys(existing: DataFrame, park_id: int | None = None, batch: DataFrame | None = None,
+                park_col: str | None = "park_id") -> DataFrame:
+    """Distinct (park_id, ride_id, second) keys of stored fact rows.
+
+    With ``batch`` only stored rows on the (park, UTC day)s that the batch
+    touches are read: the batch's days are a small broadcast table
+    (parks x days), so an incremental load compares against the affected
+    days instead of shuffling the whole fact table.
+    """
     rows = existing if park_id is None else existing.where(F.col("park_id") == park_id)
+    if batch is not None:
+        cols = [_utc_day(F.col("timestamp_utc")).alias("__bday")]
+        if park_col is not None:
+            cols.insert(0, F.col(park_col).alias("__bpid"))
+        days = small_rows(batch.select(*cols).where(F.col("__bday").isNotNull()).distinct())
+        cond = _utc_day(rows["timestamp_utc"]) == days["__bday"]
+        if park_col is not None:
+            cond = cond & (rows["park_id"] == days["__bpid"])
+        rows = rows.join(days, cond, "left_semi")
     return rows.select(
         F.col("park_id").alias("__pid"),
         F.col("ride_id").alias("__rid"),
@@ -143,12 +163,12 @@ def new_rows_only(batch: DataFrame, existing: DataFrame, park_col: str | None =
     """Drop batch rows whose (park, ride, UTC second) is already stored.
 
     Keys come from the stored rows only, so repeats inside the batch all
-    survive together. A left anti-join: the stored side is deduplicated
-    map-side first and adaptive execution picks the join strategy. With
-    ``park_id`` the stored side is restricted to one park (pushed into the
-    scan) and ``park_col`` may be None.
+    survive together. A left anti-join against the stored keys of the days
+    the batch touches, deduplicated map-side first. With ``park_id`` the
+    stored side is restricted to one park (pushed into the scan) and
+    ``park_col`` may be None.
     """
-    keys = stored_keys(existing, park_id)
+    keys = stored_keys(existing, park_id, batch, park_col)
     cond = (batch["ride_id"] == keys["__rid"]) & (ts_to_second(batch["timestamp_utc"]) == keys["__sec"])
     if park_col is not None:
         cond = cond & (batch[park_col] == keys["__pid"])
