@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitwise import FACT_COLUMNS, HOME_PARK_ID, HOME_ZONE
-from waitwise.dims import keep_allowed, small, small_rows, with_zone
+from waitwise.dims import keep_allowed, small, with_zone
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.localtime import with_local_parts
 from waitwise.sources.calendar import load_operating_calendar
@@ -137,16 +137,17 @@ def stored_keys(existing: DataFrame, park_id: int | None = None, batch: DataFram
     """Distinct (park_id, ride_id, second) keys of stored fact rows.
 
     With ``batch`` only stored rows on the (park, UTC day)s that the batch
-    touches are read: the batch's days are a small broadcast table
-    (parks x days), so an incremental load compares against the affected
-    days instead of shuffling the whole fact table.
+    touches are read, so an incremental load compares against the affected
+    days instead of shuffling the whole fact table. The batch's days have at
+    most parks x days-spanned rows (3.7 million for 1,000 parks over ten
+    years, about 60 MB), so they are broadcast without a counting job.
     """
     rows = existing if park_id is None else existing.where(F.col("park_id") == park_id)
     if batch is not None:
         cols = [_utc_day(F.col("timestamp_utc")).alias("__bday")]
         if park_col is not None:
             cols.insert(0, F.col(park_col).alias("__bpid"))
-        days = small_rows(batch.select(*cols).where(F.col("__bday").isNotNull()).distinct())
+        days = F.broadcast(batch.select(*cols).where(F.col("__bday").isNotNull()).distinct())
         cond = _utc_day(rows["timestamp_utc"]) == days["__bday"]
         if park_col is not None:
             cond = cond & (rows["park_id"] == days["__bpid"])

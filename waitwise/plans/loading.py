@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from waitwise.functions.cast import try_cast
 
 from waitwise import FACT_COLUMNS, FIXED_OFFSET_HOURS, HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
-from waitwise.dims import keep_allowed, small
+from waitwise.dims import keep_allowed, small, small_rows
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.localtime import with_local_parts
 from waitwise.operators.observations import attach_land, new_rows_only, open_flag
@@ -119,7 +119,7 @@ def load_other_parks_rows(lines: DataFrame, venues: DataFrame, stored: DataFrame
     tagged = tag_parks(lines, venues).withColumn("file_date", file_date(F.col("source_file")))
     if use_windows:
         tagged = tagged.where(in_backfill_window(F.col("slug"), F.col("file_date"), windows, default))
-    files = tagged.select("source_file", "park_id", "park_name", "timezone")
+    files = small_rows(tagged.select("source_file", "park_id", "park_name", "timezone"))
     selected = lines.join(files.select("source_file"), "source_file", "left_semi")
     parsed = parse_poll_lines(selected).join(files, "source_file")
     rows = conform(parsed)

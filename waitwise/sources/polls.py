@@ -122,9 +122,12 @@ def parse_poll_lines(lines: DataFrame) -> DataFrame:
     source_file, line_no, id, name, is_open, wait_time, last_updated_api,
     collected_at, land.
     """
-    split = split_lines(lines).where(
-        F.array_contains("header_fields", "id") & ~F.col("too_long")
-    )
+    return parse_split_lines(split_lines(lines))
+
+
+def parse_split_lines(split: DataFrame) -> DataFrame:
+    """Typed rows from the output of :func:`split_lines` (see :func:`parse_poll_lines`)."""
+    split = split.where(F.array_contains("header_fields", "id") & ~F.col("too_long"))
     return split.select(
         "source_file",
         "line_no",
@@ -168,7 +171,11 @@ def ingest_report(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot be used: those of files without an id column and over-long lines."""
-    split = split_lines(lines)
+    return rejected_split_lines(split_lines(lines))
+
+
+def rejected_split_lines(split: DataFrame) -> DataFrame:
+    """Rejected lines from the output of :func:`split_lines`, with the reason."""
     reason = F.when(~F.array_contains("header_fields", "id"), F.lit("no id column")).when(
         F.col("too_long"), F.lit("more fields than the header")
     )

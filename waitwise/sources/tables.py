@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     return df
 
 
+def spread_batch(df: DataFrame) -> DataFrame:
+    """Redistribute a micro-batch round-robin when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

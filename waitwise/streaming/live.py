@@ -20,6 +20,7 @@ from waitwise.dims import small
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.live import counted_rides, open_counts
 from waitwise.operators.observations import new_rows_only
+from waitwise.sources.tables import spread_batch
 from waitwise.sources.live import current_snapshots, flatten_payloads, payload_is_valid
 
 PAYLOAD_ROW_SCHEMA = "park_id BIGINT, collected_at TIMESTAMP, received_at TIMESTAMP, payload STRING"
@@ -86,17 +87,20 @@ def run_live_ingest(spark: SparkSession, source: str, venues: DataFrame, stored:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        frozen = batch.persist()
+        frozen = spread_batch(batch).persist()
+        candidates = None
         try:
             frozen.agg(
                 F.count(F.lit(1)).alias("payloads"),
                 F.count_if(~payload_is_valid(frozen)).alias("unparseable"),
             ).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{metrics}/batch_id={batch_id}")
-            rows = payload_fact_rows(frozen, venues)
-            rows = new_rows_only(rows, stored)
+            candidates = payload_fact_rows(frozen, venues).persist()
+            rows = new_rows_only(candidates, stored)
             rows = new_rows_only(rows, earlier_batches(s, facts, batch_id, FACT_SCHEMA))
             rows.write.mode("overwrite").parquet(f"{facts}/batch_id={batch_id}")
         finally:
+            if candidates is not None:
+                candidates.unpersist()
             frozen.unpersist()
 
     query = (

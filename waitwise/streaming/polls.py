@@ -11,18 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwise import FACT_COLUMNS
+from waitwise.dims import small_rows
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.observations import new_rows_only
-from waitwise.sources.polls import parse_poll_lines, rejected_lines, tag_with_home
+from waitwise.sources.tables import spread_batch
+from waitwise.sources.polls import (
+    parse_poll_lines,
+    parse_split_lines,
+    rejected_split_lines,
+    split_lines,
+    tag_with_home,
+)
 from waitwise.streaming.live import FACT_SCHEMA, earlier_batches, read_batches
 
 LINE_SCHEMA = "source_file STRING, line_no INT, line STRING"
 
 
-def poll_fact_rows(lines: DataFrame, venues: DataFrame) -> DataFrame:
-    """Poll lines -> fact rows, one per (park, ride, second), smallest (file, line) winning."""
-    files = tag_with_home(lines, venues).select("source_file", "park_id", "park_name", "timezone")
-    parsed = parse_poll_lines(lines).where(F.col("id").isNotNull() & F.col("collected_at").isNotNull())
+def poll_fact_rows(lines: DataFrame, venues: DataFrame, split: DataFrame | None = None) -> DataFrame:
+    """Poll lines -> fact rows, one per (park, ride, second), smallest (file, line) winning.
+
+    ``split`` may pass lines already joined to their headers (``split_lines``).
+    """
+    files = small_rows(tag_with_home(lines, venues).select("source_file", "park_id", "park_name", "timezone"))
+    typed = parse_poll_lines(lines) if split is None else parse_split_lines(split)
+    parsed = typed.where(F.col("id").isNotNull() & F.col("collected_at").isNotNull())
     tagged = parsed.join(files, "source_file")
     keyed = tagged.select(
         F.col("park_id").cast("bigint").alias("park_id"),
@@ -57,13 +69,19 @@ def run_poll_ingest(spark: SparkSession, source: str, venues: DataFrame, stored:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        frozen = batch.persist()
+        frozen = spread_batch(batch).persist()
+        split = candidates = None
         try:
-            rejected_lines(frozen).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-            rows = new_rows_only(poll_fact_rows(frozen, venues), stored)
+            split = split_lines(frozen).persist()
+            rejected_split_lines(split).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            candidates = poll_fact_rows(frozen, venues, split).persist()
+            rows = new_rows_only(candidates, stored)
             rows = new_rows_only(rows, earlier_batches(s, facts, batch_id, FACT_SCHEMA))
             rows.write.mode("overwrite").parquet(f"{facts}/batch_id={batch_id}")
         finally:
+            for cached in (candidates, split):
+                if cached is not None:
+                    cached.unpersist()
             frozen.unpersist()
 
     query = (
