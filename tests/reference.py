@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result, for the reference-SQL tests."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from waitwise import jobs
-from waitwise.compare import diff, duck_connection, duck_rows, spark_rows
+from tests.reference import diff, duck_connection, duck_rows, spark_rows
 from waitwise.reference_sql import reference_sql
 
 SQL = reference_sql()
