@@ -111,3 +111,19 @@ def test_unify_reports_dedup_counts(spark, data_root):
     assert counts.rows_before >= counts.rows_after > 0
     out = jobs.unify_home_history(spark, root)
     assert out.groupBy("id", "data_local", "hora_local").count().where("count > 1").count() == 0
+
+
+def test_yearly_rank_order_equals_a_python_sort(spark, data_root):
+    root = f"{data_root}/odd"
+    rows = jobs.consolidate_yearly_archive(spark, root).collect()
+    paths = {r.source_file for r in read_table(spark, root, "archive_rows").collect()}
+    assert paths
+    by_year = {}
+    for r in rows:
+        by_year.setdefault(r.year, []).append(r)
+    for year, items in by_year.items():
+        ranked = [(r.data_local, r.hora_local, r.id) for r in sorted(items, key=lambda r: r.sort_rank)]
+        dates = [d for d, _, _ in ranked]
+        with_dates = [d for d in dates if d is not None]
+        assert with_dates == sorted(with_dates)
+        assert all(d is None for d in dates[len(with_dates):])

@@ -143,37 +143,42 @@ def consolidate_yearly_rows(archive: DataFrame, first_year: int = 2023, last_yea
     """Archive rows of the chosen years with normalised dates and a per-year ``sort_rank``.
 
     sort_rank orders a year by data_local (nulls last), source_file,
-    hora_local, id. It is computed as (rows on earlier dates of the year) +
-    position within the date, so the ranking window partitions by date and
-    the per-date counts are a small aggregate.
+    hora_local, id. It is computed as (rows in earlier (date, file) groups of
+    the year) + position within the (date, file) group. The offsets come from
+    a small count table (one row per date and file), and the ranking window
+    partitions by (year, date, file), so no task holds more than one file's
+    rows of one day.
     """
     from pyspark.sql import Window
 
     from waitwise.functions.time import parse_date_any
-    from waitwise.sources.archive import month_of_path, year_of_path
+    from waitwise.sources.archive import year_of_path
 
     rows = archive.select(
-        try_cast(year_of_path(F.col("source_file")), "int").alias("year"),
-        try_cast(month_of_path(F.col("source_file")), "int").alias("month_file"),
+        year_of_path(F.col("source_file")).try_cast("int").alias("year"),
         "source_file", "id", "name", "is_open", "wait_time",
         parse_date_any(F.col("data_local")).alias("data_local"),
         "hora_local",
     ).where(F.col("year").between(first_year, last_year))
-    per_date = rows.groupBy("year", "data_local").agg(F.count(F.lit(1)).alias("__n"))
-    before = per_date.withColumn(
+    groups = rows.groupBy("year", "data_local", "source_file").agg(F.count(F.lit(1)).alias("__n"))
+    before = groups.withColumn(
         "__before",
         F.coalesce(
             F.sum("__n").over(
-                Window.partitionBy("year").orderBy(F.col("data_local").asc_nulls_last())
+                Window.partitionBy("year").orderBy(F.col("data_local").asc_nulls_last(), "source_file")
                 .rowsBetween(Window.unboundedPreceding, -1)
             ),
             F.lit(0),
         ),
-    ).select(F.col("year").alias("__y"), F.col("data_local").alias("__d"), "__before")
+    ).select(F.col("year").alias("__y"), F.col("data_local").alias("__d"), F.col("source_file").alias("__f"), "__before")
+    joined = rows.join(
+        F.broadcast(before),
+        rows["year"].eqNullSafe(before["__y"]) & rows["data_local"].eqNullSafe(before["__d"])
+        & (rows["source_file"] == before["__f"]),
+    )
     within = F.row_number().over(
-        Window.partitionBy("year", "data_local").orderBy("source_file", "hora_local", "id", "name", "wait_time", "is_open")
+        Window.partitionBy("year", "data_local", "source_file").orderBy("hora_local", "id", "name", "wait_time", "is_open")
     )
-    joined = rows.join(before, rows["year"].eqNullSafe(before["__y"]) & rows["data_local"].eqNullSafe(before["__d"]))
     ranked = joined.withColumn("sort_rank", (F.col("__before") + within).cast("bigint"))
     return ranked.select("year", "sort_rank", "id", "name", "is_open", "wait_time", "data_local", "hora_local")
 
