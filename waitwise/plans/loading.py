@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwise.functions.cast import try_cast
-
 from waitwise import FACT_COLUMNS, FIXED_OFFSET_HOURS, HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
 from waitwise.dims import keep_allowed, small, small_rows
 from waitwise.functions.time import ts_to_second

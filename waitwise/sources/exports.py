@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitwise.functions.cast import try_cast
-
 from waitwise import FIXED_OFFSET_HOURS, HOME_PARK_ID
 from waitwise.dims import small
 from waitwise.functions.names import alias_table, map_distinct, name_key, replace_exact, unaccent

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwise.functions.cast import try_cast
-
 from waitwise import HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
 from waitwise.dims import small, small_rows
 from waitwise.functions.time import parse_utc_instant
