@@ -82,3 +82,9 @@ def test_heatmap_matrix_marks_stoppages(spark):
     assert rows["2024-03-01"][14] == 30
     quarter = profiles.heatmap_matrix(profiles.day_heatmap(obs, venues(spark), aliases(spark), 15), 15).first()
     assert len(quarter.cells) == 60
+
+
+def test_list_rides_is_sorted_and_distinct(spark):
+    rows = [dict(ride_name=n, ride_id=i, ts=f"2024-03-01T1{h}:00:00Z") for i, n in enumerate(("B", "A", "B")) for h in (3, 4)]
+    rides = profiles.list_rides(profiles.hourly_profile(facts(spark, rows), venues(spark), aliases(spark))).collect()
+    assert [r.name for r in rides] == ["A", "B"]

@@ -95,3 +95,16 @@ def test_clean_home_polls_end_to_end(spark):
         (21306, True, 15, "2024-03-01", "10:00:00", 2024, 3), (21306, False, 0, "2024-03-01", "10:05:00", 2024, 3),
     ]
     assert aliases(spark).count() > 0
+
+
+def test_small_row_helpers(spark):
+    from tests.helpers import venues
+
+    obs = facts(spark, [dict(wait_time=w) for w in (0, 5, None, -1)])
+    assert [r.wait_time for r in observations.positive_waits(obs).collect()] == [5]
+    assert observations.drop_incomplete(obs, ["wait_time"]).count() == 3
+    masked = obs.select(observations.mask_closed(F.col("wait_time")).alias("w")).collect()
+    assert sorted(r.w for r in masked if r.w is not None) == [5] and sum(r.w is None for r in masked) == 3
+    v = venues(spark)
+    assert [r.park_id for r in observations.find_park(v.unionByName(v), "Lunaria").collect()] == [30]
+    assert observations.find_park(v, "Nowhere").count() == 0

@@ -42,6 +42,26 @@ def drop_outliers(obs: DataFrame, lo: int | None = 0, hi: int | None = 300) -> D
     return obs.where(cond)
 
 
+def positive_waits(obs: DataFrame) -> DataFrame:
+    """Rows with a wait above zero: the means of profiles and daily averages exclude zeros."""
+    return obs.where(F.col("wait_time") > 0)
+
+
+def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows where none of ``columns`` is null (no id, no parsed time, ...)."""
+    return df.dropna(subset=columns)
+
+
+def mask_closed(wait: F.Column) -> F.Column:
+    """A wait of 0 or less, or a missing one, becomes null: a stoppage in a heatmap cell."""
+    return F.when(wait > 0, wait)
+
+
+def find_park(parks: DataFrame, name: str) -> DataFrame:
+    """The first park (lowest id) with this exact name, as a one-row DataFrame."""
+    return parks.where(F.col("park_name") == name).orderBy("park_id").limit(1)
+
+
 OPEN_RULES = ("zero_closes", "zero_closes_positive_opens", "non_negative", "always", "flag_and_positive")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from waitwise.functions.names import replace_exact
 from waitwise.functions.time import iso_week_adjusted, monday_week_of_month, monday_week_of_year
-from waitwise.operators.observations import with_local_time
+from waitwise.operators.observations import mask_closed, with_local_time
 
 DASHBOARD_ALIASES = "dashboard"
 
@@ -43,6 +43,11 @@ def hourly_profile(obs: DataFrame, venues: DataFrame, aliases: DataFrame,
     )
 
 
+def list_rides(profile: DataFrame) -> DataFrame:
+    """Sorted distinct (park_id, name) of an hourly profile: the ride picker of the dashboard."""
+    return profile.select("park_id", "name").distinct().orderBy("park_id", "name")
+
+
 def peak_hours(profile: DataFrame, k: int = 3) -> DataFrame:
     """Each ride's k busiest hours (ties by the earlier hour); rides with fewer hours get none.
 
@@ -115,7 +120,7 @@ def heatmap_matrix(heatmap: DataFrame, bucket: int = 60, start_hour: int = 8, ho
     """
     n = hours * 60 // bucket
     slot = ((F.col("hour") - start_hour) * (60 // bucket) + F.col("minute_bucket") / bucket).cast("int")
-    positive = F.when(F.col("wait_time") > 0, F.col("wait_time"))
+    positive = mask_closed(F.col("wait_time"))
     grouped = heatmap.groupBy("park_id", "data_local", "name").agg(
         F.map_from_entries(F.collect_list(F.struct(slot.alias("k"), positive.alias("v")))).alias("__cells")
     )
