@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
     if not spread:
         return df
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and _file_bytes(spark, table_path(root, name)) > 1024 * 1024:
+    if df.rdd.getNumPartitions() < cores and _file_bytes(spark, table_path(root, name)) > 256 * 1024:
         return df.repartition(cores)
     return df
 
