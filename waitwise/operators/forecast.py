@@ -90,8 +90,14 @@ def forecast_from_cells(cells: DataFrame, operating_days: DataFrame, horizon_day
 
 def queue_forecast(obs: DataFrame, venues: DataFrame, operating_days: DataFrame,
                    horizon_days: int = 7, park_id: int = HOME_PARK_ID) -> DataFrame:
-    """Forecast rows: park_id, ride_id, forecast_date, weekday, hour, expected_wait, basis_days, basis."""
-    return forecast_from_cells(hourly_cells(obs, venues), operating_days, horizon_days, park_id)
+    """Forecast rows: park_id, ride_id, forecast_date, weekday, hour, expected_wait, basis_days, basis.
+
+    The hourly cells feed three aggregations, so they are checkpointed once
+    (to the session's checkpoint folder) instead of being recomputed from the
+    fact table for each.
+    """
+    cells = hourly_cells(obs, venues).checkpoint(eager=True)
+    return forecast_from_cells(cells, operating_days, horizon_days, park_id)
 
 
 def forecast_backtest(obs: DataFrame, venues: DataFrame, operating_days: DataFrame,
@@ -104,7 +110,7 @@ def forecast_backtest(obs: DataFrame, venues: DataFrame, operating_days: DataFra
     hour, so ``mae < baseline_mae`` means the weekday and month factors help.
     Columns: park_id, cells, mae, baseline_mae, bias.
     """
-    cells = hourly_cells(obs, venues)
+    cells = hourly_cells(obs, venues).checkpoint(eager=True)
     last = cells.groupBy("park_id").agg(F.max("local_date").alias("__last"))
     marked = cells.join(last, "park_id").withColumn(
         "__held", F.col("local_date") > F.date_sub("__last", holdout_days)
