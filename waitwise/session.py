@@ -39,19 +39,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "waitw
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when none is set.
+    """Return the shared checkpoint folder, creating one only for a local session that names none.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    given. A local folder is made only for sessions that set nothing, such as
-    tests on one machine.
+    On a cluster ``spark.checkpoint.dir`` must name shared storage: a folder on
+    one machine would be out of the other executors' reach.
     """
     current = checkpoint_dir(spark)
     if current:
         return current
-    path = tempfile.mkdtemp(prefix="waitwise-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waitwise-ckpt-"))
+    return checkpoint_dir(spark)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
