@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import exact, packing, pieces, pii, secrets
+from waitwise.llm import exact, packing, pieces, pii, secrets, toxicity
 from waitwise.sources.tables import table_path
 
 
@@ -51,6 +51,22 @@ def _spans(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
                         secrets.span_list(F.col("spans")).alias("spans"))
 
 
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the ids is held out from learning."""
+    return scored(_read(spark, root, "documents"), _read(spark, root, "labels"))
+
+
+def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, held_out, score, predicted) of ``docs``, by a model fitted on those that have labels."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model)("text").alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens, packed into training sequences of 2048."""
     return packed(_read(spark, root, "documents"), tokenizer_dir)
