@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import exact, packing, pieces, pii, secrets, toxicity
+from waitwise.llm import exact, packing, pieces, pii, secrets, toxicity, vectors
 from waitwise.sources.tables import table_path
 
 
@@ -67,6 +67,11 @@ def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return found.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all vectors with a cosine of 0.95 or more."""
+    return vectors.near_duplicates(_read(spark, root, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens, packed into training sequences of 2048."""
     return packed(_read(spark, root, "documents"), tokenizer_dir)
