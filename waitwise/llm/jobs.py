@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import exact, packing, pieces, pii, secrets, toxicity, vectors
+from waitwise.llm import exact, packing, pieces, pii, secrets, similar, toxicity, vectors
 from waitwise.sources.tables import table_path
 
 
@@ -72,6 +72,11 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vectors.near_duplicates(_read(spark, root, "embeddings"))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return similar.similar_documents(_read(spark, root, "documents"))
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens, packed into training sequences of 2048."""
     return packed(_read(spark, root, "documents"), tokenizer_dir)
