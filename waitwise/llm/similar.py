@@ -25,8 +25,8 @@ from waitwise.llm.hashing import mixed, split_words, window_hashes, word_hashes
 WORDS = 5
 LEAST = 80  # percent
 BANDS, ROWS = 64, 6  # two documents at the least similarity share no key once in 10^8 times
-ROUNDS, DEPTH = 32, 12
-PART = 512
+ROUNDS, DEPTH = 24, 16
+PART = 1024
 GROUP = 16
 
 _rng = np.random.default_rng(11)
@@ -129,7 +129,7 @@ def _split(large: DataFrame) -> DataFrame:
             break
         if depth < DEPTH:
             rest = rest.select("doc_id", "keys")
-    else:  # alike in twelve min-hashes: nearly all of them link, however they are dealt
+    else:  # alike in every min-hash of a way: nearly all of them link, however they are dealt
         salt = F.pmod(F.xxhash64("doc_id", "part"), F.ceil(F.col("n") / PART))
         done.append(rest.select("doc_id", F.xxhash64("part", salt).alias("part")))
     out = done[0]
