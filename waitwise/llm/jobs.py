@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import exact, packing, pieces, pii, secrets, similar, toxicity, vectors
+from waitwise.llm import exact, packing, passages, pieces, pii, secrets, similar, toxicity, vectors
 from waitwise.sources.tables import table_path
 
 
@@ -77,6 +77,12 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return similar.similar_documents(_read(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier document holds."""
+    found = passages.remove_repeats(_read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens, packed into training sequences of 2048."""
     return packed(_read(spark, root, "documents"), tokenizer_dir)
