@@ -13,10 +13,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import exact, packing, passages, pieces, pii, secrets, similar, toxicity, vectors
+from waitwise.llm import exact, lines, packing, passages, pieces, pii, secrets, similar, toxicity, vectors
 from waitwise.sources.tables import table_path
 
 
@@ -59,11 +59,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored(_read(spark, root, "documents"), _read(spark, root, "labels"))
 
 
+def held_out() -> Column:
+    """Whether a doc_id belongs to the quarter that no model may learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def learnt_labels(labels: DataFrame) -> DataFrame:
+    return labels.where(~held_out())
+
+
 def scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted) of ``docs``, by a model fitted on those that have labels."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = toxicity.fit(docs, labels.where(~held_out))
-    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model)("text").alias("score"))
+    model = toxicity.fit(docs, learnt_labels(labels))
+    found = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(model)("text").alias("score"))
     return found.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
@@ -83,6 +91,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without blocks of lines that stand elsewhere before."""
+    found = lines.remove_repeated_lines(_read(spark, root, "documents"))
+    n_lines = F.coalesce(F.size(lines.text_lines(F.col("text"))), F.lit(0)).cast("long")
+    return found.select("doc_id", n_lines.alias("n_lines"), "removed_lines", F.sha2("text", 256).alias("text_sha256"))
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens, packed into training sequences of 2048."""
     return packed(_read(spark, root, "documents"), tokenizer_dir)
