@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from waitwise.llm.graph import saved
 from waitwise.llm.hashing import split_words, window_hashes, word_hashes
+from waitwise.llm.touched import split_touched
 
 WINDOW = 50
 PHRASE = 25
 SLICE_BYTES = 2_000_000
 NO_ID = 2**63 - 1
 FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+KEYS = ["own", "text_hash"]
 KEY = "own long, text_hash long"
 
 
@@ -138,15 +140,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     once = sketches.join(firsts.select("same", F.col("first").alias("own")), ["same", "own"])
     phrases = once.select("own", "text_hash", F.explode(F.arrays_zip("at", "phrases")).alias("p")).select("own", "text_hash", "p.at", "p.phrases")
     recurring = phrases.groupBy("phrases").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("phrases")
-    places = phrases.join(recurring, "phrases").groupBy("own", "text_hash").agg(F.collect_set("at").alias("at"))
-    passages = saved(docs.select("own", "text_hash", "text").join(places, ["own", "text_hash"]).mapInArrow(
+    places = saved(phrases.join(recurring, "phrases").groupBy(KEYS).agg(F.collect_set("at").alias("at")))
+    passages = saved(split_touched(docs.select("own", "text_hash", "text"), places, KEYS)[0].join(places, KEYS).mapInArrow(
         _passages, f"{KEY}, starts array<int>, one array<long>, two array<long>"))
 
     each = passages.select("own", "text_hash", F.explode(F.arrays_zip("starts", "one", "two")).alias("p")).select(
         "own", "text_hash", "p.starts", "p.one", "p.two")
     earliest = each.groupBy("one", "two").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high").select("one", "two", "low")
     repeats = each.join(earliest, ["one", "two"]).where("own > low").groupBy("own", "text_hash").agg(F.collect_set("starts").alias("starts"))
-    gone = repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
-    return docs.join(gone, ["own", "text_hash"], "left").select(
+    gone = saved(repeats.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True))
+    touched, whole = split_touched(docs, gone, KEYS)
+    return touched.join(gone, KEYS, "left").unionByName(whole, allowMissingColumns=True).select(
         "doc_id", "text", "starts", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(
         _kept, "doc_id long, n_words long, n_removed long, kept_text string")
