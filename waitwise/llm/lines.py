@@ -13,6 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waitwise.llm.graph import saved
+from waitwise.llm.touched import split_touched
+
+KEYS = ["own", "text_hash"]
 NO_ID = 2**63 - 1
 LENGTHS = 2**31
 
@@ -63,20 +67,21 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     blocks = texts.select("own", "text_hash", F.explode(line_blocks(F.col("text"))).alias("b")).select("own", "text_hash", "b.place", "b.hash")
     blocks = blocks.where(F.col("place") % LENGTHS > 1)
     seen = blocks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    places = blocks.join(seen, "hash").groupBy("own", "text_hash").agg(F.collect_set("place").alias("places"))
+    places = saved(blocks.join(seen, "hash").groupBy(KEYS).agg(F.collect_set("place").alias("places")))
 
     cut = _bind(text_lines(F.col("text")), lambda lines: F.transform(
         "places", lambda p: F.struct(p.alias("place"), F.array_join(lines_at(lines, p), "\n").alias("block"))))
-    copies = texts.join(places, ["own", "text_hash"]).select("own", "text_hash", F.explode(cut).alias("b")).select(
+    copies = split_touched(texts, places, KEYS)[0].join(places, KEYS).select("own", "text_hash", F.explode(cut).alias("b")).select(
         "own", "text_hash", "b.place", "b.block").where(F.col("block").rlike(r"\S"))
     first = copies.groupBy("block").agg(F.min(F.struct("own", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    gone = copies.join(first, "block").where(F.struct("own", "place") > F.col("first")).groupBy("own", "text_hash").agg(
-        F.collect_set("place").alias("gone"))
+    gone = saved(copies.join(first, "block").where(F.struct("own", "place") > F.col("first")).groupBy(KEYS).agg(
+        F.collect_set("place").alias("gone")))
 
     kept = F.array_except(F.transform(line_blocks(F.col("doc.text")), lambda b: b["place"]), "gone")
     text = _bind(text_lines(F.col("doc.text")), lambda lines: F.array_join(F.flatten(F.transform(kept, lambda p: lines_at(lines, p))), "\n"))
     removed = F.aggregate("gone", F.lit(0).cast("long"), lambda n, p: n + p % LENGTHS)
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(text)
-    return rows.join(gone, ["own", "text_hash"], "left").select(
+    touched, whole = split_touched(rows, gone, KEYS)
+    return touched.join(gone, KEYS, "left").unionByName(whole, allowMissingColumns=True).select(
         *(text.alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "removed_lines"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("removed_lines"))
