@@ -18,6 +18,7 @@ from waitwise.llm.hashing import mixed
 
 SHARD_DIGESTS = 200_000
 NO_ID = 2**63 - 1
+LOADED = 2**62  # added to the row numbers of a load, which may repeat those of the history
 INDEX_SCHEMA = "shard int, sizes array<int>, bits binary, digests binary, winners binary"
 GROUP_SCHEMA = "digest binary, first_id long, first_row long, copies long"
 
@@ -124,6 +125,7 @@ def exact_duplicates(history: DataFrame, load: DataFrame) -> DataFrame:
     ``kept``. Empty tables give no rows.
     """
     spark = history.sparkSession
+    load = load.withColumn("row", F.col("row") + LOADED)
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), history.count() // SHARD_DIGESTS + 1)
     groups = merge_groups(saved(build_index(digest_groups(history), shards)), digest_groups(load), shards)
     found = history.unionByName(load).join(groups, "digest")

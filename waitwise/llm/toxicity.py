@@ -42,10 +42,10 @@ SWAPS = {term: group[(k + 1) % len(group)] for group in IDENTITY_TERMS for k, te
 
 
 def word_features(token: str) -> list[str]:
-    """The words in a lower-case token, and their beginnings of four to eight letters."""
+    """Beginnings of four to eight letters of the words in a lower-case token; other lengths also count whole."""
     out = []
     for word in LETTERS.findall(token):
-        out.append(word)
+        out += [] if 4 <= len(word) <= 8 else [word]
         out += [word[:n] + "-" for n in range(4, 9) if n <= len(word)]
     return out
 
