@@ -27,14 +27,3 @@ def test_query_matches_reference_sql(spark, dataset, name):
 
 def test_reference_sql_covers_the_core_queries():
     assert {"hourly_profile", "peak_hours", "daily_average", "dedup_minute", "load_archive_incremental"} <= set(SQL)
-
-
-@pytest.mark.parametrize("name", ["hourly_profile", "dedup_minute", "new_rows_only", "daily_coverage", "keep_opening_hours"])
-def test_spread_tables_give_the_same_results(spark, data_root, name):
-    from waitwise.sources.tables import read_table
-
-    root = f"{data_root}/sf0.01"
-    cores = spark.sparkContext.defaultParallelism
-    assert read_table(spark, root, "wait_history").rdd.getNumPartitions() >= min(cores, 2)
-    got = spark_rows(getattr(jobs, name)(spark, root))
-    assert got == duck_rows(duck_connection(root), SQL[name])

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import shutil
 
+import pytest
+
 from pyspark.sql import functions as F
 
+from waitwise import jobs
 from waitwise.operators.live import live_open_counts
 from waitwise.operators.observations import new_rows_only
 from waitwise.sources.tables import read_table
@@ -76,3 +79,12 @@ def test_poll_stream_equals_batch(spark, data_root, tmp_path):
     assert _rows(result) == _rows(batch)
     keys = result.groupBy("park_id", "ride_id", F.date_trunc("second", "timestamp_utc")).count()
     assert keys.where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("name", ["ingest_live_stream", "live_status_stream", "ingest_poll_stream"])
+def test_streams_read_a_folder_of_part_files_like_one_file(spark, data_root, tmp_path, name):
+    root = f"{data_root}/sf0.001"
+    for table in ("live_payloads", "poll_lines", "venues", "attractions", "wait_history"):
+        spark.read.parquet(f"{root}/{table}.parquet").repartition(2).write.parquet(f"{tmp_path}/{table}.parquet")
+    expected = getattr(jobs, name)(spark, root).count()
+    assert getattr(jobs, name)(spark, str(tmp_path)).count() == expected > 0

@@ -27,12 +27,6 @@ def small(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
-def small_rows(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows (checked with a count job)."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def park_zones(venues: DataFrame) -> DataFrame:
     """(park_id, zone, park_name) from the venue list."""
     return venues.select("park_id", F.col("timezone").alias("zone"), F.col("park_name").alias("venue_name"))

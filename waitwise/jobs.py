@@ -23,7 +23,7 @@ from waitwise.sources import archive as archive_src
 from waitwise.sources import exports, polls
 from waitwise.sources import live as live_src
 from waitwise.sources.calendar import load_operating_calendar as _load_calendar
-from waitwise.sources.tables import read_table
+from waitwise.sources.tables import read_table, stream_path
 from waitwise.functions.time import hhmmss, shifted_wall
 
 
@@ -409,21 +409,19 @@ def ingest_live_stream(spark, root, work: str | None = None):
     from waitwise.streaming.live import run_live_ingest
 
     work = work or run_folder(spark, "live-ingest")
-    return run_live_ingest(spark, root, _t(spark, root, "venues"), _t(spark, root, "wait_history"), work,
-                           file_glob="live_payloads.parquet")
+    return run_live_ingest(spark, stream_path(root, "live_payloads"), _t(spark, root, "venues"), _t(spark, root, "wait_history"), work)
 
 
 def live_status_stream(spark, root, work: str | None = None):
     from waitwise.streaming.live import run_live_status
 
     work = work or run_folder(spark, "live-status")
-    return run_live_status(spark, root, _t(spark, root, "attractions"), work, file_glob="live_payloads.parquet")
+    return run_live_status(spark, stream_path(root, "live_payloads"), _t(spark, root, "attractions"), work)
 
 
 def ingest_poll_stream(spark, root, work: str | None = None):
     from waitwise.streaming.polls import run_poll_ingest
 
     work = work or run_folder(spark, "poll-ingest")
-    return run_poll_ingest(spark, root, _t(spark, root, "venues"), _t(spark, root, "wait_history"), work,
-                           file_glob="poll_lines.parquet")
+    return run_poll_ingest(spark, stream_path(root, "poll_lines"), _t(spark, root, "venues"), _t(spark, root, "wait_history"), work)
 

@@ -5,36 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; filters and projections push into the scan.
-
-    A table stored as fewer splits than the cluster has cores (one large row
-    group, say) would leave most cores idle in every stage before the first
-    shuffle. With ``spread`` such a table is redistributed round-robin over
-    the default parallelism; tables with enough splits are read as they are.
-    Column pruning and filters still reach the scan below the redistribution.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    if not spread:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and _file_bytes(spark, table_path(root, name)) > 256 * 1024:
-        return df.repartition(cores)
-    return df
-
-
-def spread_batch(df: DataFrame) -> DataFrame:
-    """Redistribute a micro-batch round-robin when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; filters and projections push into the scan."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _file_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+def stream_path(root: str, name: str) -> str:
+    """The path of a table for ``readStream``, which takes one file only if the path is a pattern."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"

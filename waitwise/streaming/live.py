@@ -20,7 +20,6 @@ from waitwise.dims import small
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.live import counted_rides, open_counts
 from waitwise.operators.observations import new_rows_only
-from waitwise.sources.tables import spread_batch
 from waitwise.sources.live import current_snapshots, flatten_payloads, payload_is_valid
 
 PAYLOAD_ROW_SCHEMA = "park_id BIGINT, collected_at TIMESTAMP, received_at TIMESTAMP, payload STRING"
@@ -67,12 +66,9 @@ def payload_fact_rows(payloads: DataFrame, venues: DataFrame) -> DataFrame:
 
 
 def run_live_ingest(spark: SparkSession, source: str, venues: DataFrame, stored: DataFrame, work: str,
-                    max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet payload files of folder ``source`` into ``<work>/facts``; return all rows appended.
 
-    ``file_glob`` restricts the files read from ``source`` (for example one
-    table's file name in a folder holding several tables).
-
     Rows whose (park, ride, second) is already in ``stored`` or in an earlier
     batch are skipped. Per-batch counts of payloads and unparseable payloads
     go to ``<work>/metrics``.
@@ -81,13 +77,11 @@ def run_live_ingest(spark: SparkSession, source: str, venues: DataFrame, stored:
     reader = spark.readStream.schema(PAYLOAD_ROW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        frozen = spread_batch(batch).persist()
+        frozen = batch.persist()
         candidates = None
         try:
             frozen.agg(
@@ -129,7 +123,7 @@ COUNTS_SCHEMA = "park_id BIGINT, collected_at TIMESTAMP, open_rides BIGINT, clos
 
 
 def run_live_status(spark: SparkSession, source: str, attractions: DataFrame, work: str,
-                    max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each park's latest snapshot as state and publish its open/closed counts.
 
     The stateful aggregate holds one row per park (``max_by`` on
@@ -141,8 +135,6 @@ def run_live_status(spark: SparkSession, source: str, attractions: DataFrame, wo
     reader = spark.readStream.schema(PAYLOAD_ROW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     latest = current_snapshots(reader.parquet(source))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwise import FACT_COLUMNS
-from waitwise.dims import small_rows
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.observations import new_rows_only
-from waitwise.sources.tables import spread_batch
 from waitwise.sources.polls import (
     parse_poll_lines,
     parse_split_lines,
@@ -32,7 +30,7 @@ def poll_fact_rows(lines: DataFrame, venues: DataFrame, split: DataFrame | None
 
     ``split`` may pass lines already joined to their headers (``split_lines``).
     """
-    files = small_rows(tag_with_home(lines, venues).select("source_file", "park_id", "park_name", "timezone"))
+    files = tag_with_home(lines, venues).select("source_file", "park_id", "park_name", "timezone")
     typed = parse_poll_lines(lines) if split is None else parse_split_lines(split)
     parsed = typed.where(F.col("id").isNotNull() & F.col("collected_at").isNotNull())
     tagged = parsed.join(files, "source_file")
@@ -57,19 +55,17 @@ def poll_fact_rows(lines: DataFrame, venues: DataFrame, split: DataFrame | None
 
 
 def run_poll_ingest(spark: SparkSession, source: str, venues: DataFrame, stored: DataFrame, work: str,
-                    max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream poll lines from ``source`` into ``<work>/facts``; return all rows appended."""
     facts, quarantine, checkpoint = f"{work}/facts", f"{work}/quarantine", f"{work}/checkpoint"
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        frozen = spread_batch(batch).persist()
+        frozen = batch.persist()
         split = candidates = None
         try:
             split = split_lines(frozen).persist()
