@@ -127,8 +127,13 @@ def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray, changes: np.nd
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     changes = np.hstack([changes, np.zeros((len(changes), 1), x.dtype)])
     share = weight / weight.sum()
-    top = np.sqrt(max((share * (x * x).sum(axis=1)).max() * len(x), 1.0))
-    rate = 4.0 / (top * top / 4 + ridge + fairness * (changes * changes).sum(axis=1).mean() if len(changes) else top * top / 4 + ridge)
+    direction, steepest = np.ones(x.shape[1], x.dtype), 1.0
+    for _ in range(30):  # the largest curvature bounds the step
+        direction = direction / np.linalg.norm(direction)
+        direction = x.T @ (share * (x @ direction)) / 4 + ridge * direction + (
+            fairness * changes.T @ (changes @ direction) / len(changes) if len(changes) else 0)
+        steepest = float(np.linalg.norm(direction))
+    rate = 0.9 / steepest
     w = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30)))
