@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from waitwise.llm.pieces import with_ids
 
 WINDOW = 4096
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 TOXIC_ROWS, CLEAN_ROWS = 4_000, 8_000
 FEATURES = 1_000
+CACHED_TOKENS = 200_000
 LEAST_TELLING = 24.0  # chi-squared; among a million words about one passes by chance
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -66,7 +67,7 @@ class Features(dict):
         self.number = {feature: k for k, feature in enumerate(chosen)}
 
     def __missing__(self, token: str) -> tuple[int, ...]:
-        if len(self) > 1_000_000:
+        if len(self) > CACHED_TOKENS:
             self.clear()
         self[token] = out = tuple({self.number[f] for f in word_features(token) if f in self.number})
         return out
@@ -75,8 +76,9 @@ class Features(dict):
         return list(set().union(*map(self.__getitem__, words)))
 
 
-@cache
+@lru_cache(maxsize=1)
 def features_of(chosen: tuple[str, ...]) -> Features:
+    """The tokens of the latest model only, since a worker outlives many."""
     return Features(list(chosen))
 
 
