@@ -104,29 +104,33 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``docs`` in their sequences, with a CRC-32 of each piece's ids."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    found = packing.pack(packing.tokenise(docs, f"{folder}/word_bpe_49k.json"))
+    """The pieces of ``docs`` in their sequences, with a CRC-32 of each piece's ids.
+
+    Ids are made, packed and summed up in one Python step, so they never leave it.
+    """
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in packing.packed_batches(pieces.id_batches(batches, packing.word_tokenizer(path, 1).encode)):
             sums = [zlib.crc32(ids.values.to_numpy()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(sums, pa.int64())], [*columns, "ids_crc32"])
 
-    return found.mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "ids_crc32"]))
+    return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "ids_crc32"]))
 
 
 def subword_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document encoded into subword pieces and decoded again."""
+    """Every document encoded into subword pieces and decoded again, in one Python step."""
     model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    rows = pieces.decode_pieces(pieces.encode_pieces(_read(spark, root, "documents"), model), model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [hashlib.sha256(ids.values.to_numpy()).hexdigest() for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_tokens"), pa.array(sums), batch.column("decoded_sha256")],
-                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    rows = rows.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
-    return rows.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        for batch in pieces.decoded_batches(pieces.id_batches(batches, pieces.encoder(model).encode), model):
+            ids = [row.values.to_numpy() for row in batch.column("ids")]
+            texts = batch.column("decoded").to_pylist()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(map(len, ids), pa.int64()), pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
+                 pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    return docs.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from waitwise.llm.pieces import with_ids
+from waitwise.llm.pieces import id_batches
 
 WINDOW = 4096
 CACHED_WORDS = 200_000
@@ -53,7 +53,9 @@ def word_tokenizer(tokenizer_file: str, end_id: int) -> WordTokenizer:
 
 def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
     """(doc_id, ids) of every row, ``end_id`` last; a null or empty text has that id alone."""
-    return with_ids(docs, os.fspath(tokenizer_file), lambda path: word_tokenizer(path, end_id).encode)
+    path = os.fspath(tokenizer_file)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: id_batches(batches, word_tokenizer(path, end_id).encode), "doc_id long, ids array<int>")
 
 
 def fullest(counts: dict[int, int], room: int) -> list[int]:
@@ -149,6 +151,18 @@ class _Packer:
                                           ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
 
+def packed_batches(batches: Iterator[pa.RecordBatch], size: int = 2048) -> Iterator[pa.RecordBatch]:
+    """Pieces of one task's batches of (doc_id, ids); see ``pack``."""
+    packer = _Packer(size, TaskContext.get().partitionId() << 40)
+    for batch in batches:
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
+            if ids.is_valid:
+                packer.add(doc_id, ids.values.to_numpy())
+        yield packer.take()
+    packer.pack(last=True)
+    yield packer.take()
+
+
 def pack(rows: DataFrame, size: int = 2048) -> DataFrame:
     """Pieces of the token lists in ``rows`` (doc_id, ids), placed in sequences of at most ``size`` ids (a power of two).
 
@@ -156,14 +170,4 @@ def pack(rows: DataFrame, size: int = 2048) -> DataFrame:
     sequence. Every row's ids are in exactly one piece each, repeated rows and
     null doc_ids included; empty or null lists have none.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(size, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                if ids.is_valid:
-                    packer.add(doc_id, ids.values.to_numpy())
-            yield packer.take()
-        packer.pack(last=True)
-        yield packer.take()
-
-    return rows.select("doc_id", "ids").mapInArrow(run, PIECE_SCHEMA)
+    return rows.select("doc_id", "ids").mapInArrow(lambda batches: packed_batches(batches, size), PIECE_SCHEMA)

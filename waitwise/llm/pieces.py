@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 
 MARK = "▁"
 CUTS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-CACHED_CUTS = 1_000_000
+CACHED_CUTS = 200_000
+CACHED_PAIRS = 500_000
+BATCH = 1_000
 
 
 class PieceEncoder(dict):
@@ -59,6 +61,8 @@ class PieceEncoder(dict):
 
     def compatible(self, left: str, right: str) -> bool:
         if (known := self.fits.get((left, right))) is None:
+            if len(self.fits) > CACHED_PAIRS:
+                self.fits.clear()
             known = self.fits[left, right] = self.merged(left + right) == [left, right]
         return known
 
@@ -132,28 +136,30 @@ def id_lists(encoded: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
 
-def with_ids(docs: DataFrame, encode_file: str, make: Callable[[str], Callable[[str | None], bytes]]) -> DataFrame:
-    """(doc_id, ids array<int>) of every row."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = make(encode_file)
-        for batch in batches:
-            ids = id_lists([encode(t) for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+def id_batches(batches: Iterator[pa.RecordBatch], encode: Callable[[str | None], bytes]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) of batches of (doc_id, text), some rows at a time, to hold few ids at once."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, BATCH):
+            part = batch.slice(k, BATCH)
+            ids = id_lists([encode(t) for t in part.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, ids) with the decoded text added."""
+    decode = encoder(model_file).model.decode
+    for batch in batches:
+        texts = [decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in batch.column("ids")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, ids) of every row, the same ids that the model's own library gives, between begin and end ids."""
-    return with_ids(docs, os.fspath(model_file), lambda path: encoder(path).encode)
+    path = os.fspath(model_file)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: id_batches(batches, encoder(path).encode), "doc_id long, ids array<int>")
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     """``rows`` of (doc_id, ids) with the decoded text added; null ids decode to an empty text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = encoder(model_file).model.decode
-        for batch in batches:
-            texts = [decode(ids.values.to_numpy().tolist()) if ids.is_valid else "" for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
-
-    return rows.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    path = os.fspath(model_file)
+    return rows.select("doc_id", "ids").mapInArrow(lambda batches: decoded_batches(batches, path), "doc_id long, ids array<int>, decoded string")
