@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waitwise import HOME_PARK_ID
 from waitwise.functions import names as name_fn
-from waitwise.operators import calendars, dedup, live, observations, profiles
+from waitwise.operators import calendars, dedup, live, observations, profiles, stoppages
 from waitwise.operators.forecast import queue_forecast as _queue_forecast
 from waitwise.plans import cleaning, loading
 from waitwise.session import ensure_checkpoint_dir
@@ -56,9 +56,19 @@ def daily_average(spark, root):
     return profiles.daily_average(_t(spark, root, "wait_history"), _t(spark, root, "venues"))
 
 
-def day_heatmap(spark, root, bucket: int = 60):
-    return profiles.day_heatmap(_t(spark, root, "wait_history"), _t(spark, root, "venues"),
-                                _t(spark, root, "name_aliases"), bucket)
+def day_heatmap(spark, root, bucket: int = 60, park_id: int | None = None, day: str | None = None):
+    """The heatmap of all parks and dates, or of one park, one local date or both."""
+    obs = observations.near_day(_t(spark, root, "wait_history"), park_id, day)
+    found = profiles.day_heatmap(obs, _t(spark, root, "venues"), _t(spark, root, "name_aliases"), bucket)
+    return found if day is None else found.where(F.col("data_local") == F.lit(day).cast("date"))
+
+
+def heatmap_by_time(spark, root, bucket: int = 60, park_id: int | None = None, day: str | None = None):
+    return profiles.heatmap_by_time(day_heatmap(spark, root, bucket, park_id, day))
+
+
+def ride_stoppages(spark, root):
+    return stoppages.ride_stoppages(_t(spark, root, "wait_history"), _t(spark, root, "venues"), _t(spark, root, "operating_days"))
 
 
 def heatmap_matrix(spark, root, bucket: int = 60):
@@ -331,6 +341,10 @@ def longest_queues(spark, root, k: int = 4):
     return live.longest_queues(_t(spark, root, "live_payloads"), _t(spark, root, "attractions"), k)
 
 
+def late_payloads(spark, root, least_seconds: int = 3600):
+    return live.late_payloads(_t(spark, root, "live_payloads"), least_seconds)
+
+
 def status_board(spark, root):
     return live.status_board(_t(spark, root, "live_payloads"), _t(spark, root, "attractions"))
 

@@ -83,6 +83,19 @@ def status_board(payloads: DataFrame, attractions: DataFrame) -> DataFrame:
     )
 
 
+def late_payloads(payloads: DataFrame, least_seconds: int = 3600) -> DataFrame:
+    """Payloads first received ``least_seconds`` or more after collection, with their delay.
+
+    A payload landed again counts once, when it first came. Copies are told by
+    a digest, so the texts themselves are not shuffled.
+    """
+    first = payloads.groupBy("park_id", "collected_at", F.sha2("payload", 256)).agg(F.min("received_at").alias("received_at"))
+    delay = F.unix_micros("received_at") - F.unix_micros("collected_at")
+    return first.where(delay >= least_seconds * 1_000_000).select(
+        "park_id", "collected_at", "received_at", F.floor(delay / 1_000_000).alias("delay_seconds")
+    )
+
+
 def title_names(payloads: DataFrame) -> DataFrame:
     """Distinct non-null ride names of all payloads with their board title case."""
     names = flatten_payloads(payloads, keep=[]).select("name").where(F.col("name").isNotNull()).distinct()

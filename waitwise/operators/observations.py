@@ -92,18 +92,24 @@ def keep_local_hours(obs: DataFrame, venues: DataFrame, lo: int = 8, hi: int = 2
     return z.where(F.col("hour").between(lo, hi)).select(*obs.columns, "local_ts")
 
 
-def slice_day(obs: DataFrame, venues: DataFrame, park_id: int, day: str) -> DataFrame:
-    """One park's rows on one local date, with local_ts.
+def near_day(obs: DataFrame, park_id: int | None = None, day: str | None = None) -> DataFrame:
+    """Rows of one park, and of a UTC range that holds the local date ``day`` in every zone.
 
-    A padded UTC range (the day +-1) is added so the scan prunes row groups
-    before the zone-aware date test.
+    Both filters reach the scan, which prunes row groups before any zone-aware test.
     """
+    if park_id is not None:
+        obs = obs.where(F.col("park_id") == park_id)
+    if day is not None:
+        start = F.lit(f"{day} 00:00:00Z").cast("timestamp")
+        obs = obs.where((F.col("timestamp_utc") >= start - F.expr("INTERVAL 1 DAY"))
+                        & (F.col("timestamp_utc") < start + F.expr("INTERVAL 2 DAYS")))
+    return obs
+
+
+def slice_day(obs: DataFrame, venues: DataFrame, park_id: int, day: str) -> DataFrame:
+    """One park's rows on one local date, with local_ts."""
     d = F.lit(day).cast("date")
-    lo = F.lit(day).cast("timestamp") - F.expr("INTERVAL 1 DAY")
-    hi = F.lit(day).cast("timestamp") + F.expr("INTERVAL 2 DAYS")
-    near = obs.where(
-        (F.col("park_id") == park_id) & (F.col("timestamp_utc") >= lo) & (F.col("timestamp_utc") < hi)
-    )
+    near = near_day(obs, park_id, day)
     z = with_local_parts(with_zone(near, venues, "__zone"), zone_col="__zone", parts=("local_ts", "local_date"))
     return z.where(F.col("local_date") == d).select(*obs.columns, "local_ts")
 

@@ -128,6 +128,23 @@ def heatmap_matrix(heatmap: DataFrame, bucket: int = 60, start_hour: int = 8, ho
     return grouped.select("park_id", "data_local", "name", cells.cast("array<int>").alias("cells"))
 
 
+def heatmap_by_time(heatmap: DataFrame) -> DataFrame:
+    """One row per (park, date, time slot) with the waits of all rides of that park and date, ordered by name.
+
+    Missing cells and waits of 0 or less are null. Rows without a ride name
+    keep their slot but are not listed. A group holds one park's rides of a day.
+    """
+    day = ["park_id", "data_local"]
+    names = heatmap.groupBy(*day).agg(F.sort_array(F.collect_set("name")).alias("rides"))
+    cell = F.when(F.col("name").isNotNull(), F.struct("name", mask_closed(F.col("wait_time")).alias("wait")))
+    slots = heatmap.groupBy(*day, "label").agg(F.map_from_entries(F.collect_list(cell)).alias("__cells"))
+    same_day = slots["park_id"].eqNullSafe(names["park_id"]) & (slots["data_local"] == names["data_local"])
+    return slots.join(names, same_day).select(
+        slots["park_id"], slots["data_local"], "label", "rides",
+        F.transform("rides", lambda name: F.element_at(F.col("__cells"), name)).alias("waits"),
+    )
+
+
 def day_curve(obs: DataFrame, venues: DataFrame) -> DataFrame:
     """Unrounded mean wait over all rides per park, local date and local ``HH:MM``; all hours."""
     local = with_local_time(obs.select("park_id", "wait_time", "timestamp_utc"), venues)

@@ -57,7 +57,7 @@ def backfill_home_gap_rows(lines: DataFrame, attractions: DataFrame, aliases: Da
     """Home-park poll files of [start, end] -> fact rows, without deduplication.
 
     ``live``-list rides sampled (collected_at) at local hours lo..hi in the
-    home zone; zero waits close the ride; waits above 300 drop; land from
+    home zone; zero waits close the ride; missing waits and those above 300 drop; land from
     the attractions, ``Outros`` otherwise; names fixed by contained keys.
     """
     name = base_name(F.col("source_file"))
@@ -66,7 +66,7 @@ def backfill_home_gap_rows(lines: DataFrame, attractions: DataFrame, aliases: Da
     parsed = keep_allowed(parse_poll_lines(files), attractions, "live", id_col="id").withColumn("__zone", F.lit(HOME_ZONE))
     local = with_local_parts(parsed, ts_col="collected_at", zone_col="__zone", parts=("hour",), prefix="__")
     kept = local.where(F.col("__hour").between(lo_hour, hi_hour)).withColumn("is_open", open_flag("zero_closes"))
-    kept = kept.where(F.col("wait_time").isNull() | (F.col("wait_time") <= 300))
+    kept = kept.where(F.col("wait_time") <= 300)
     rows = kept.select(
         F.lit(HOME_PARK_ID).cast("bigint").alias("park_id"),
         F.lit(HOME_PARK_NAME).alias("park_name"),
