@@ -60,9 +60,17 @@ def test_home_park_forecast_keeps_open_hours_only(spark):
     assert {(str(r.forecast_date), r.hour) for r in out} == {("2024-03-08", 11)}
 
 
+def test_sensor_codes_and_silent_rides_are_left_out(spark):
+    rows = [dict(park_id=12, ride_id=1, ts=f"2024-03-{d:02d}T15:00:00Z", wait_time=w) for d in range(1, 29) for w in (20, 999)]
+    rows.append(dict(park_id=12, ride_id=2, ts="2023-12-01T15:00:00Z", wait_time=20))
+    out = queue_forecast(facts(spark, rows), venues(spark), calendar(spark, []), horizon_days=1).collect()
+    assert {r.ride_id for r in out} == {1} and max(r.expected_wait for r in out) <= 20
+
+
 def test_forecast_beats_a_plain_mean_on_held_out_days(spark, data_root):
     scores = jobs.forecast_backtest(spark, f"{data_root}/sf0.01").collect()
-    cells = sum(r.cells for r in scores)
-    mae = sum(r.mae * r.cells for r in scores) / cells
-    baseline = sum(r.baseline_mae * r.cells for r in scores) / cells
-    assert cells > 500 and mae < baseline
+    known = {r.park_id: r.cells - r.unforecast for r in scores if r.cells > r.unforecast}
+    cells = sum(known.values())
+    mae = sum(r.mae * known[r.park_id] for r in scores if r.park_id in known) / cells
+    baseline = sum(r.baseline_mae * known[r.park_id] for r in scores if r.park_id in known) / cells
+    assert cells > 500 and mae < baseline, (cells, mae, baseline)

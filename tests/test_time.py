@@ -16,6 +16,7 @@ from waitwise.functions.time import (
 )
 from waitwise.operators import observations, profiles
 from waitwise.sources.archive import archive_to_utc
+from waitwise.sources.polls import number_to_long
 
 
 def test_local_time_follows_each_zone_and_daylight_saving(spark):
@@ -74,6 +75,12 @@ def test_date_and_time_parsers(spark):
     assert [r.t for r in got] == [36_000_000_000, 86_399_000_000, None, None, None]
 
 
+def test_strict_times_and_ids_reject_odd_text(spark):
+    df = spark.createDataFrame([("10:00:00", "21306.0"), (" 10:00:00", "21306d"), ("10:00", "x")], "t STRING, id STRING")
+    got = df.select(time_of_day_micros("t", strict=True), number_to_long(F.col("id"))).collect()
+    assert [tuple(r) for r in got] == [(36_000_000_000, 21306), (None, None), (None, None)]
+
+
 def test_calendar_weeks(spark):
     df = spark.createDataFrame([("2023-01-01",), ("2024-12-30",), ("2025-03-31",)], "d STRING").select(F.to_date("d").alias("d"))
     got = df.select(iso_week_adjusted("d"), monday_week_of_year("d"), monday_week_of_month("d")).collect()

@@ -85,12 +85,10 @@ _STRICT_TIME_RE = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 def time_of_day_micros(text: Column | str, strict: bool = False) -> Column:
     """Microseconds since midnight from ``HH:MM``, ``HH:MM:SS`` or ``HH:MM:SS.ffffff``.
 
-    With ``strict`` only zero-padded ``HH:MM:SS`` is accepted. Out-of-range
+    With ``strict`` only zero-padded ``HH:MM:SS`` without blanks is accepted. Out-of-range
     parts and anything else give null.
     """
-    t = F.trim(_col(text))
-    if strict:
-        t = F.when(t.rlike(_STRICT_TIME_RE), t)
+    t = F.when(_col(text).rlike(_STRICT_TIME_RE), _col(text)) if strict else F.trim(_col(text))
     h = F.regexp_extract(t, _TIME_RE, 1)
     m = F.regexp_extract(t, _TIME_RE, 2)
     s = F.regexp_extract(t, _TIME_RE, 3)

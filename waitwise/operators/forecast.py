@@ -27,13 +27,15 @@ from waitwise.operators.observations import with_local_time
 from waitwise.sources.calendar import load_operating_calendar
 
 HOUR_MICROS = 3_600_000_000
+LONGEST_WAIT = 300  # minutes; larger values are sensor codes
+SILENT_DAYS = 60
 
 
 def hourly_cells(obs: DataFrame, venues: DataFrame) -> DataFrame:
-    """Mean positive wait per (park, ride, local date, local hour)."""
+    """Mean plausible wait (1 to 300 minutes) per (park, ride, local date, local hour)."""
     local = with_local_time(obs.select("park_id", "ride_id", "wait_time", "timestamp_utc"), venues)
     return (
-        local.where(F.col("wait_time") > 0)
+        local.where(F.col("wait_time").between(1, LONGEST_WAIT))
         .groupBy("park_id", "ride_id", "local_date", F.col("hour").cast("int").alias("hour"))
         .agg(F.avg("wait_time").alias("cell_wait"))
     )
@@ -54,10 +56,13 @@ def forecast_from_cells(cells: DataFrame, operating_days: DataFrame, horizon_day
                         park_id: int = HOME_PARK_ID) -> DataFrame:
     """Forecast the ``horizon_days`` after each park's last date of hourly ``cells``.
 
-    A factor with no history counts as 1.
+    A factor with no history counts as 1. Rides without a wait in their
+    park's last ``SILENT_DAYS`` days count as closed for good and get no forecast.
     """
     base, weekday, month = seasonal_factors(cells)
     last = cells.groupBy("park_id").agg(F.max("local_date").alias("last_date"))
+    recent = cells.join(last, "park_id").where(F.col("local_date") > F.date_sub("last_date", SILENT_DAYS))
+    base = base.join(recent.select("park_id", "ride_id").distinct(), ["park_id", "ride_id"], "left_semi")
     dates = last.select(
         "park_id",
         F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days))).alias("forecast_date"),
@@ -108,7 +113,8 @@ def forecast_backtest(obs: DataFrame, venues: DataFrame, operating_days: DataFra
     forecast is fitted on the earlier cells and compared with the held-out
     ones. ``baseline_mae`` is the error of the plain mean of the ride and
     hour, so ``mae < baseline_mae`` means the weekday and month factors help.
-    Columns: park_id, cells, mae, baseline_mae, bias.
+    Both errors are over the cells that have a forecast; ``unforecast`` counts
+    the others. Columns: park_id, cells, unforecast, mae, baseline_mae, bias.
     """
     cells = hourly_cells(obs, venues).checkpoint(eager=True)
     last = cells.groupBy("park_id").agg(F.max("local_date").alias("__last"))
@@ -121,13 +127,14 @@ def forecast_backtest(obs: DataFrame, venues: DataFrame, operating_days: DataFra
         "park_id", "ride_id", F.col("forecast_date").alias("local_date"), "hour", "expected_wait"
     )
     plain = train.groupBy("park_id", "ride_id", "hour").agg(F.avg("cell_wait").alias("plain_wait"))
-    scored = test.join(fc, ["park_id", "ride_id", "local_date", "hour"]).join(
+    scored = test.join(fc, ["park_id", "ride_id", "local_date", "hour"], "left").join(
         plain, ["park_id", "ride_id", "hour"], "left"
     )
     err = F.col("expected_wait") - F.col("cell_wait")
     return scored.groupBy("park_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("cells"),
+        F.count_if(F.col("expected_wait").isNull()).cast("bigint").alias("unforecast"),
         F.avg(F.abs(err)).alias("mae"),
-        F.avg(F.abs(F.col("plain_wait") - F.col("cell_wait"))).alias("baseline_mae"),
+        F.avg(F.when(err.isNotNull(), F.abs(F.col("plain_wait") - F.col("cell_wait")))).alias("baseline_mae"),
         F.avg(err).alias("bias"),
     )

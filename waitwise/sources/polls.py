@@ -103,8 +103,12 @@ def _field(name: str) -> Column:
 
 
 def number_to_long(text: Column) -> Column:
-    """Numeric text, possibly written as a decimal (``21306.0``), truncated to BIGINT."""
-    return try_cast(try_cast(F.trim(text), "double"), "bigint")
+    """Numeric text, possibly written as a decimal (``21306.0``), truncated to BIGINT.
+
+    A cast alone would read ``21306d`` as a number with a type suffix.
+    """
+    t = F.trim(text)
+    return try_cast(try_cast(F.when(~F.lower(F.substring(t, -1, 1)).isin("d", "f"), t), "double"), "bigint")
 
 
 def parse_bool(text: Column) -> Column:
