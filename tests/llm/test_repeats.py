@@ -52,3 +52,30 @@ def test_line_blocks_resist_shifts_and_the_first_copy_stays(spark):
         assert [line for line in texts[k].split("\n") if not line.startswith("line")] == [line for line in left if not line.startswith("line")]
     assert all(found[k].text == texts[k] for k in range(20, 25))
     assert found[1].own == "x"
+
+
+def test_short_repeated_runs_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    shared = [[f"run {k} line {j}" for j in range(n)] for k, n in enumerate((2, 2, 3, 4, 5, 6))]
+    shared[3].insert(2, " ")
+    rows = []
+    for k in range(60):
+        lines = [f"own {k} {j}" for j in range(rng.randint(0, 5))]
+        for run in rng.sample(shared, rng.randint(0, 3)):
+            at = rng.randint(0, len(lines))
+            lines[at:at] = run
+        rows.append((k * 11 % 61, "\n".join(lines), "x"))
+    rows += [(70, "\n".join("aaa"), "x"), (71, "\n".join("bbbbb"), "x"), (72, "\n".join("cdcdc"), "x"), (None, rows[0][1], "x"), (None, rows[1][1], "x")]
+    runs = {}
+    split = sorted((10**9 if i is None else i, t.split("\n")) for i, t, _ in rows)
+    for d, (_, lines) in enumerate(split):
+        for a in range(len(lines)):
+            for b in range(a + 2, len(lines) + 1):
+                if lines[a].strip() and lines[b - 1].strip():
+                    runs.setdefault(tuple(lines[a:b]), []).append((d, a, b))
+    gone = {(d, j) for places in runs.values() for d, a, b in places if places[0][0] < d or places[0][2] <= a for j in range(a, b)}
+    expected = [(i, "\n".join(line for j, line in enumerate(lines) if (d, j) not in gone), sum((d, j) in gone for j in range(len(lines))))
+                for d, (i, lines) in enumerate(split)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((10**9 if r.doc_id is None else r.doc_id, r.text, r.removed_lines) for r in found) == sorted(expected)
+    assert len(gone) > 100
