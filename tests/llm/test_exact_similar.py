@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from waitwise.llm import vectors
 from waitwise.llm.exact import digest_rows, exact_duplicates, perfect_hash, slots
 from waitwise.llm.graph import components
 from waitwise.llm.similar import links_within, shingles, similar_documents
@@ -110,5 +111,19 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(r.n_links == 0 and r.component_id == r.vec_id and r.kept for r in found if r.vec_id is None or r.vec_id >= 910)
 
 
+def test_near_vectors_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 50)
+    monkeypatch.setattr(vectors, "BLOCK", 64)
+    rng = np.random.default_rng(6)
+    spread = np.arange(1, 65) ** -1.5  # most of the spread lies along few directions, as in learnt embeddings
+    x = rng.normal(size=(1500, 64)) * spread
+    x = np.concatenate([x, x + rng.normal(size=x.shape) * spread * 0.3])
+    units = vectors.unit(x)
+    assert len(vectors.cells(units, 60, 0.95)) > 10
+    found = near_duplicates(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    linked = units @ units.T >= 0.95
+    assert {r.vec_id: r.n_links for r in found} == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
+
+
 def test_near_vectors_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

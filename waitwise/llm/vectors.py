@@ -1,15 +1,17 @@
 """Near-duplicate vectors by cosine, compared within the cells of a spherical k-means.
 
 Equal vectors are grouped first. A vector is at home in the cell of its nearest
-centre and also visits each cell whose border is near enough that a partner may
-lie beyond it. Home and visiting vectors meet in blocks of bounded size, so a
-crowded cell is shared out over many tasks.
+centre and also visits each cell of a smaller number whose border is near enough
+that a partner can lie beyond it, so no pair is missed and each one meets in one
+cell only. There, vectors meet in blocks of bounded size, so a crowded cell is
+shared out over many tasks. Where most vectors are near most borders, there are
+fewer cells.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 from waitwise.llm.graph import components, local_components, saved
 
 SAMPLE = 20_000
-CELL = 1_000
+CELL = 4_096
 MOST_CELLS = 4_096
-BLOCK = 512
-MEMBER_SCHEMA = "cell int, vec_id long, copies long, v array<double>, home boolean"
+MOST_VISITED = 1 / 8  # of all cells, by a vector on average
+BLOCK = 4_096
 
 
 def spherical_means(sample: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -37,37 +39,77 @@ def spherical_means(sample: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def unit_groups(vectors: DataFrame) -> DataFrame:
-    """(embedding, vec_id, copies, v): each distinct usable vector once, with its smallest id and unit form."""
+def unit(embeddings: Iterable[np.ndarray]) -> np.ndarray:
+    x = np.array(list(embeddings), float)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def usable_groups(vectors: DataFrame) -> DataFrame:
+    """(embedding, vec_id, copies): each distinct vector that has a direction once, with its smallest id."""
     good = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.forall(
         F.col("embedding"), lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     groups = vectors.where(good).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    exact = F.transform("embedding", lambda x: x.cast("double"))
-    size = F.sqrt(F.aggregate(exact, F.lit(0.0), lambda a, x: a + x * x))
-    groups = groups.withColumn("size", size).where("size > 0")
-    return groups.select("embedding", "vec_id", "copies", F.transform(exact, lambda x: x / F.col("size")).alias("v"))
+    return groups.where(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")) > 0)
+
+
+def visited(units: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each vector, and for all cells whether it is there, at home or as a visitor."""
+    reach = math.sqrt(2 - 2 * least)  # no partner is further away
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    near = units @ centres.T
+    home = near.argmax(axis=1)
+    there = near.max(axis=1, keepdims=True) - near <= reach * apart[home] + 1e-9
+    there &= np.arange(len(centres)) < home[:, None]
+    there[np.arange(len(near)), home] = True
+    return home, there
+
+
+def cells(sample: np.ndarray, k: int, least: float) -> np.ndarray:
+    """Centres of at most ``k`` cells, so few that a vector visits a small part of them."""
+    while k > 1:
+        centres = spherical_means(sample, k)
+        if visited(sample[:2048], centres, least)[1].mean() <= MOST_VISITED:
+            return centres
+        k //= 4
+    return sample[:1]
 
 
 def _assign(groups: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
     """Each vector once in its home cell and once in every cell that it visits."""
-    # A partner is at most this far away; its part along one fixed direction is rarely over four times the usual.
-    reach = math.sqrt(2 - 2 * least)
-    reach = min(reach, 4 * reach / math.sqrt(centres.shape[1]))
-    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-12))
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k in range(0, len(batch), 4096):
-                part = batch.iloc[k : k + 4096]
-                near = np.stack(part["v"].to_list()) @ centres.T
-                home = near.argmax(axis=1)
-                there = near[np.arange(len(near)), home][:, None] - near <= reach * apart[home]
-                there[np.arange(len(near)), home] = True
+            for k in range(0, len(batch), 1024):
+                part = batch.iloc[k : k + 1024]
+                home, there = visited(unit(part["embedding"]), centres, least)
                 row, cell = np.nonzero(there)
-                out = part.iloc[row].reset_index(drop=True)
-                yield out.assign(cell=cell, home=cell == home[row])[["cell", "vec_id", "copies", "v", "home"]]
-
-    return groups.select("vec_id", "copies", "v").mapInPandas(run, MEMBER_SCHEMA)
+                yield part.iloc[row].reset_index(drop=True).assign(cell=cell, home=cell == home[row])
+
+    kind = dict(groups.dtypes)["embedding"]
+    return groups.select("vec_id", "copies", "embedding").mapInPandas(run, f"vec_id long, copies long, embedding {kind}, cell int, home boolean")
+
+
+def _compare(block: pd.DataFrame) -> pd.DataFrame:
+    """(vec_id, links, root) of the vectors in two blocks of a cell, or in one that is compared with itself."""
+    left, right = block[block["b"] == block["h"]], block[block["b"] == block["g"]]
+    if left.empty or right.empty:
+        return pd.DataFrame({"vec_id": [], "links": [], "root": []})
+    least, alone = block["least"].iloc[0], block["h"].iloc[0] == block["g"].iloc[0]
+    a, b = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
+    x, y, of_a, of_b = unit(left["embedding"]), unit(right["embedding"]), left["copies"].to_numpy(), right["copies"].to_numpy()
+    ids, where = np.unique(np.concatenate([a, b]), return_inverse=True)
+    sums, edges = np.zeros(len(ids)), [(np.zeros(0, int), np.zeros(0, int))]
+    for k in range(0, len(a), 512):
+        i, j = np.nonzero((x[k : k + 512] @ y.T >= least) & (a[k : k + 512, None] != b))
+        i += k
+        sums += np.bincount(where[i], of_b[j], len(ids))
+        if not alone:
+            sums += np.bincount(where[len(a) + j], of_a[i], len(ids))
+        root = local_components(len(ids), where[i], where[len(a) + j])
+        some = np.flatnonzero(root != np.arange(len(ids)))
+        edges.append((some, root[some]))
+    root = ids[local_components(len(ids), *map(np.concatenate, zip(*edges)))]
+    some = (root != ids) | (sums > 0)
+    return pd.DataFrame({"vec_id": ids[some], "links": sums[some].astype(np.int64), "root": root[some]})
 
 
 def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
@@ -79,40 +121,26 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     nothing, and a null vec_id has a null component. Rows that repeat a vec_id
     count as links of each other if their vectors do, and share a component.
     """
-    groups = saved(unit_groups(vectors))
+    groups = saved(usable_groups(vectors))
     # Vectors of different lengths have no cosine: only the commonest length is compared.
-    sizes = groups.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    groups = groups.where(F.size("v") == (sizes["n"] if sizes else 0))
+    sizes = groups.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    groups = groups.where(F.size("embedding") == (sizes["n"] if sizes else 0))
     n = sizes["count"] if sizes else 0
-    sample = groups.select("v").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect() if n else []
-    centres = spherical_means(np.array([r.v for r in sample]), max(1, min(MOST_CELLS, n // CELL, len(sample)))) if n else np.zeros((1, 1))
+    sample = groups.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect() if n else []
+    centres = cells(unit(r.embedding for r in sample), min(MOST_CELLS, n // CELL, len(sample)), least) if n else np.zeros((1, 1))
 
     members = saved(_assign(groups, centres, least))
-    counts = members.groupBy("cell").agg(F.ceil(F.sum(F.col("home").cast("int")) / BLOCK).cast("int").alias("homes"),
-                                         F.ceil(F.count("*") / BLOCK).cast("int").alias("guests"))
+    blocks = lambda rows: F.ceil(F.count(F.when(rows, 1)) / BLOCK).cast("int")
+    counts = members.groupBy("cell").agg(blocks(F.col("home")).alias("homes"), blocks(~F.col("home")).alias("guests"))
     members = members.join(F.broadcast(counts), "cell").where("homes > 0")  # one row for each of at most MOST_CELLS cells
     place = F.xxhash64("vec_id")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    at_home = members.where("home").select("cell", F.pmod(place, "homes").cast("int").alias("h"), every("guests").alias("g"), "vec_id", "copies", "v", F.lit(True).alias("home"))
-    guests = members.select("cell", every("homes").alias("h"), F.pmod(place, "guests").cast("int").alias("g"), "vec_id", "copies", "v", F.lit(False).alias("home"))
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        home, guest = block[block["home"]], block[~block["home"]]
-        if home.empty or guest.empty:
-            return pd.DataFrame({"vec_id": [], "links": [], "root": []})
-        a, b = home["vec_id"].to_numpy(), guest["vec_id"].to_numpy()
-        linked = np.stack(home["v"].to_list()) @ np.stack(guest["v"].to_list()).T >= least
-        linked &= a[:, None] != b[None, :]
-        links = linked @ guest["copies"].to_numpy()
-        left, right = np.nonzero(linked)
-        ids, where = np.unique(np.concatenate([a, b]), return_inverse=True)
-        root = ids[local_components(len(ids), where[left], where[len(a) + right])]
-        sums = np.zeros(len(ids), np.int64)
-        sums[where[: len(a)]] = links
-        some = (root != ids) | (sums > 0)
-        return pd.DataFrame({"vec_id": ids[some], "links": sums[some], "root": root[some]})
-
-    found = saved(at_home.unionByName(guests).groupBy("cell", "h", "g").applyInPandas(compare, "vec_id long, links long, root long"))
+    members = members.withColumn("b", F.when(F.col("home"), F.pmod(place, "homes")).otherwise(
+        F.col("homes") + F.pmod(place, F.greatest("guests", F.lit(1)))).cast("int"))
+    # Home blocks meet each other and all guests; guests have met each other at home.
+    others = F.sequence(F.lit(0), F.col("homes") + F.when(F.col("home"), F.col("guests")).otherwise(0) - 1)
+    met = members.select("cell", "b", "vec_id", "copies", "embedding", F.lit(least).alias("least"), F.explode(others).alias("o")).select(
+        "cell", F.least("b", "o").alias("h"), F.greatest("b", "o").alias("g"), "b", "vec_id", "copies", "embedding", "least")
+    found = saved(met.groupBy("cell", "h", "g").applyInPandas(_compare, "vec_id long, links long, root long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     known = groups.join(links, "vec_id", "left").join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
