@@ -81,6 +81,14 @@ def test_similar_documents_equal_all_pairs(spark, seed):
     assert found == {i: (len(s), c) for (i, _), s, c in zip(rows, sets, low)}
 
 
+@pytest.mark.parametrize("pair, own", [(3, 25), (18, 25)])
+def test_pages_of_one_template_find_their_only_partner(spark, pair, own):
+    template = [f"t{k}" for k in range(204)]  # pages of different pairs are 0.78 or 0.70 alike, partners 0.80 or more
+    rows = [(k, " ".join(template + [f"p{k // 2}x{j}" for j in range(pair)] + [f"o{k}x{j}" for j in range(own)])) for k in range(2600)]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k // 2 * 2 for k, _ in rows}
+
+
 def test_links_within_equal_all_pairs_for_more_than_one_group():
     sets = [s for s in map(shingles, texts(3)) if len(s)]
     found = {frozenset(p) for p in zip(*(x.tolist() for x in links_within(sets)))}

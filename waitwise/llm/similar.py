@@ -5,7 +5,9 @@ part they form small groups; a group stores the union of its members' shingles.
 A document's overlap with that union bounds its overlap with any member, so only
 groups that could hold a partner are opened and compared exactly. Parts that are
 too large are split again and again by further min-hashes, each time in another
-way, so a pair has many chances to meet and no task holds more than one part.
+way, which finds most links there. The rest is searched exactly: two similar
+documents share one of their rarest shingles, so all documents with a common rare
+shingle are compared unless they are in one group already.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ LEAST = 80  # percent
 BANDS, ROWS = 64, 6  # two documents at the least similarity share no key once in 10^8 times
 ROUNDS, DEPTH = 24, 16
 PART = 1024
+POOL = 2048
+RARITY_SAMPLE, RARITY_TOKENS = 4_096, 200_000
 GROUP = 16
 
 _rng = np.random.default_rng(11)
@@ -129,7 +133,7 @@ def _split(large: DataFrame) -> DataFrame:
             break
         if depth < DEPTH:
             rest = rest.select("doc_id", "keys")
-    else:  # alike in every min-hash of a way: nearly all of them link, however they are dealt
+    else:  # alike in every min-hash of a way: most of them link, however they are dealt
         salt = F.pmod(F.xxhash64("doc_id", "part"), F.ceil(F.col("n") / PART))
         done.append(rest.select("doc_id", F.xxhash64("part", salt).alias("part")))
     out = done[0]
@@ -138,6 +142,55 @@ def _split(large: DataFrame) -> DataFrame:
     return out
 
 
+def _rare_tokens(large: DataFrame) -> DataFrame:
+    """(doc_id, part, token): of each document so many of its rarest shingles that a similar one shares at least one.
+
+    That holds for any order that all documents follow, so an estimate of rarity will do.
+    """
+    sample = large.select("doc_id", "tokens").orderBy(F.xxhash64("doc_id")).limit(RARITY_SAMPLE)
+    common = sample.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 1").orderBy(F.desc("count"), "token").limit(RARITY_TOKENS)
+    rows = sorted((r.token, r["count"]) for r in common.collect())
+    known, counts = np.array(rows or [(0, 0)], np.int64).T
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for tokens in batch.column("tokens"):
+                tokens = tokens.values.to_numpy()
+                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+                order = np.lexsort((tokens, np.where(known[at] == tokens, counts[at], 0)))
+                out.append(tokens[order[: len(tokens) - (LEAST * len(tokens) + 99) // 100 + 1]])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), pa.array(out, pa.list_(pa.int64()))], ["doc_id", "part", "rare"])
+
+    return large.select("doc_id", "part", "tokens").mapInArrow(run, "doc_id long, part long, rare array<long>").select(
+        "doc_id", "part", F.explode("rare").alias("token"))
+
+
+def _unmet(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, part) with parts in which all similar documents of ``large`` meet that ``groups`` (node, component) leaves apart."""
+    rare = saved(_rare_tokens(large).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "part", "token", F.coalesce("component", "doc_id").alias("component")))
+    shared = rare.groupBy("part", "token").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two")).where("low < high")
+    # Shingles that the same documents share lead to the same comparison.
+    shared = shared.groupBy("part", "n", "one", "two").agg(F.min("token").alias("token")).select("part", "token", "n")
+    met = saved(rare.join(shared, ["part", "token"]).select("doc_id", "part", "token", "n"))
+    few = met.where(F.col("n") <= PART).select("doc_id", F.xxhash64("part", "token").alias("part"))
+
+    # Shingles that stay common: their documents meet in pairs of blocks, once for all such shingles of a part.
+    pool = met.where(F.col("n") > PART).select("doc_id", "part").distinct()
+    blocks = pool.groupBy("part").agg(F.ceil(F.count("*") / POOL).cast("int").alias("blocks"))
+    pool = pool.join(blocks, "part").withColumn("b", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    pool = pool.select("doc_id", "part", "b", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("o"))
+    return few.union(pool.select("doc_id", F.xxhash64("part", F.least("b", "o"), F.greatest("b", "o")).alias("part")))
+
+
+def _links(met: DataFrame, tasks: int) -> DataFrame:
+    """Links (a, b) within the parts of ``met`` (doc_id, part, tokens)."""
+    return met.withColumn("bucket", F.pmod(F.xxhash64("part"), F.lit(tasks))).groupBy("bucket").applyInPandas(_link_parts, "a long, b long")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -161,9 +214,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         _token_sets, "doc_id long, part long, tokens array<long>, ways array<long>"))
 
     small = sets.where("ways is null").select("doc_id", "part", "tokens")
-    met = _split(sets.where("ways is not null").select("doc_id", "ways")).join(sets.select("doc_id", "tokens"), "doc_id").select("doc_id", "part", "tokens")
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // (4 * PART)) * 4
-    found = small.union(met).withColumn("bucket", F.pmod(F.xxhash64("part"), F.lit(tasks))).groupBy("bucket").applyInPandas(_link_parts, "a long, b long")
+    large = sets.where("ways is not null")
+    tokens = sets.select("doc_id", "tokens")
+    met = _split(large.select("doc_id", "ways")).join(tokens, "doc_id").select("doc_id", "part", "tokens")
+    tasks = lambda n: max(int(spark.conf.get("spark.sql.shuffle.partitions")), n // (4 * PART)) * 4
+    found = _links(small.union(met), tasks(rows.count()))
+    if not large.isEmpty():
+        found = saved(found)
+        unmet = saved(_unmet(large, components(found)))
+        found = found.union(_links(unmet.join(tokens, "doc_id").select("doc_id", "part", "tokens"), tasks(unmet.count())))
     groups = components(found.union(copies)).withColumnRenamed("node", "doc_id")
     return rows.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
