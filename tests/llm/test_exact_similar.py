@@ -133,5 +133,11 @@ def test_near_vectors_across_many_cells(spark, monkeypatch):
     assert {r.vec_id: r.n_links for r in found} == dict(enumerate((linked.sum(axis=1) - 1).tolist()))
 
 
+def test_near_vectors_of_several_lengths(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [0.0, 1.0, 0.0]), (7, [2.0]), (8, [2.0])]
+    found = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (1, 7), 8: (1, 7)}
+
+
 def test_near_vectors_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

@@ -74,18 +74,22 @@ def cells(sample: np.ndarray, k: int, least: float) -> np.ndarray:
     return sample[:1]
 
 
-def _assign(groups: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
-    """Each vector once in its home cell and once in every cell that it visits."""
+def _assign(groups: DataFrame, centres: dict[int, np.ndarray], least: float) -> DataFrame:
+    """Each vector once in its home cell and once in every cell that it visits; lengths without centres have one cell."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(0, len(batch), 1024):
                 part = batch.iloc[k : k + 1024]
-                home, there = visited(unit(part["embedding"]), centres, least)
-                row, cell = np.nonzero(there)
-                yield part.iloc[row].reset_index(drop=True).assign(cell=cell, home=cell == home[row])
+                for size, same in part.groupby(part["embedding"].map(len)):
+                    if size in centres:
+                        home, there = visited(unit(same["embedding"]), centres[size], least)
+                    else:
+                        home, there = np.zeros(len(same), int), np.ones((len(same), 1), bool)
+                    row, cell = np.nonzero(there)
+                    yield same.iloc[row].reset_index(drop=True).assign(size=size, cell=cell, home=cell == home[row])
 
     kind = dict(groups.dtypes)["embedding"]
-    return groups.select("vec_id", "copies", "embedding").mapInPandas(run, f"vec_id long, copies long, embedding {kind}, cell int, home boolean")
+    return groups.select("vec_id", "copies", "embedding").mapInPandas(run, f"vec_id long, copies long, embedding {kind}, size int, cell int, home boolean")
 
 
 def _compare(block: pd.DataFrame) -> pd.DataFrame:
@@ -116,31 +120,30 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors`` (vec_id, embedding).
 
     Two vectors link when their cosine in double precision is ``least`` or
-    more; none below is linked. Null or zero vectors, those with null or
-    non-finite components and those of another length than most link with
-    nothing, and a null vec_id has a null component. Rows that repeat a vec_id
+    more; none below is linked, and none of different lengths. Null or zero
+    vectors and those with null or non-finite components link with nothing, and
+    a null vec_id has a null component. Rows that repeat a vec_id
     count as links of each other if their vectors do, and share a component.
     """
     groups = saved(usable_groups(vectors))
-    # Vectors of different lengths have no cosine: only the commonest length is compared.
-    sizes = groups.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    groups = groups.where(F.size("embedding") == (sizes["n"] if sizes else 0))
-    n = sizes["count"] if sizes else 0
-    sample = groups.select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect() if n else []
-    centres = cells(unit(r.embedding for r in sample), min(MOST_CELLS, n // CELL, len(sample)), least) if n else np.zeros((1, 1))
+    centres = {}  # vectors of different lengths have no cosine, so each length has cells of its own
+    for size, n in groups.groupBy(F.size("embedding")).count().collect():
+        if n // CELL > 1:
+            sample = groups.where(F.size("embedding") == size).select("embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()
+            centres[size] = cells(unit(r.embedding for r in sample), min(MOST_CELLS, n // CELL, len(sample)), least)
 
     members = saved(_assign(groups, centres, least))
     blocks = lambda rows: F.ceil(F.count(F.when(rows, 1)) / BLOCK).cast("int")
-    counts = members.groupBy("cell").agg(blocks(F.col("home")).alias("homes"), blocks(~F.col("home")).alias("guests"))
-    members = members.join(F.broadcast(counts), "cell").where("homes > 0")  # one row for each of at most MOST_CELLS cells
+    counts = members.groupBy("size", "cell").agg(blocks(F.col("home")).alias("homes"), blocks(~F.col("home")).alias("guests"))
+    members = members.join(F.broadcast(counts), ["size", "cell"]).where("homes > 0")  # one row for each of at most MOST_CELLS cells a length
     place = F.xxhash64("vec_id")
     members = members.withColumn("b", F.when(F.col("home"), F.pmod(place, "homes")).otherwise(
         F.col("homes") + F.pmod(place, F.greatest("guests", F.lit(1)))).cast("int"))
     # Home blocks meet each other and all guests; guests have met each other at home.
     others = F.sequence(F.lit(0), F.col("homes") + F.when(F.col("home"), F.col("guests")).otherwise(0) - 1)
-    met = members.select("cell", "b", "vec_id", "copies", "embedding", F.lit(least).alias("least"), F.explode(others).alias("o")).select(
-        "cell", F.least("b", "o").alias("h"), F.greatest("b", "o").alias("g"), "b", "vec_id", "copies", "embedding", "least")
-    found = saved(met.groupBy("cell", "h", "g").applyInPandas(_compare, "vec_id long, links long, root long"))
+    met = members.select("size", "cell", "b", "vec_id", "copies", "embedding", F.lit(least).alias("least"), F.explode(others).alias("o")).select(
+        "size", "cell", F.least("b", "o").alias("h"), F.greatest("b", "o").alias("g"), "b", "vec_id", "copies", "embedding", "least")
+    found = saved(met.groupBy("size", "cell", "h", "g").applyInPandas(_compare, "vec_id long, links long, root long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     known = groups.join(links, "vec_id", "left").join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
