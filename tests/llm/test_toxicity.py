@@ -40,6 +40,11 @@ def test_swapped_groups_hardly_change_the_score(spark):
     assert right >= 390
 
 
+def test_groups_are_swapped_next_to_signs():
+    assert toxicity.swapped({"women,", "(muslims)", "womenfolk", "day."}) == {"men,", "(christians)", "womenfolk", "day."}
+    assert toxicity.swapped({"day.", "womenfolk"}) is None
+
+
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")

@@ -57,7 +57,9 @@ def tokens(text: str | None) -> set[str]:
 
 def swapped(words: set[str]) -> set[str] | None:
     """The words with each group of people exchanged for the next one; None if there is none."""
-    return {SWAPS.get(w, w) for w in words} if not SWAPS.keys().isdisjoint(words) else None
+    if all(SWAPS.keys().isdisjoint(LETTERS.findall(token)) for token in words):
+        return None
+    return {LETTERS.sub(lambda word: SWAPS.get(word[0], word[0]), token) for token in words}
 
 
 class Features(dict):
