@@ -8,7 +8,7 @@ import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from waitwise.llm import packing, pieces
+from waitwise.llm import packing, pieces, words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 MODEL = f"{TOKENIZERS}/piece_bpe_32k.model"
@@ -39,8 +39,11 @@ def test_encode_and_decode_tables(spark):
 
 
 def test_words_equal_the_tokenizer():
-    own, whole = packing.WordTokenizer(WORDS, 1), Tokenizer.from_file(WORDS)
-    for text in made_up_texts(1000):
+    own, whole = words.WordTokenizer(WORDS, 1), Tokenizer.from_file(WORDS)
+    odd = ["Don't STOP'S it's 'Tis", "<|endoftext|> <|x", "ÀÉß×÷ªµ¿ ß's", "a\x7fb \x1c1", "e\u0301 É3é", "ΣΑΣ İI ŉ", "x<|startoftext|>y", "12.5%"]
+    latin = random.Random(3)
+    odd += ["".join(latin.choice("aeßÜé'sdlt.,-(3 <|") for _ in range(40)) for _ in range(3000)]
+    for text in made_up_texts(1000) + odd:
         assert np.frombuffer(own.encode(text), np.int32).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
 
 

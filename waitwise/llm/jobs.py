@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitwise.llm import exact, lines, packing, passages, pieces, pii, secrets, similar, toxicity, vectors
+from waitwise.llm.words import word_tokenizer
 from waitwise.sources.tables import table_path
 
 
@@ -112,7 +113,7 @@ def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     columns = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in packing.packed_batches(pieces.id_batches(batches, packing.word_tokenizer(path, 1).encode)):
+        for batch in packing.packed_batches(pieces.id_batches(batches, word_tokenizer(path, 1).encode)):
             sums = [zlib.crc32(ids.values.to_numpy()) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(sums, pa.int64())], [*columns, "ids_crc32"])
 

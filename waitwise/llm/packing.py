@@ -13,44 +13,19 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from waitwise.llm.pieces import id_batches
+from waitwise.llm.words import word_tokenizer
 
 WINDOW = 4096
-CACHED_WORDS = 200_000
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
-class WordTokenizer(dict):
-    """A tokenizer that drops white space, applied word by word; remembers a bounded number of words."""
-
-    def __init__(self, tokenizer_file: str, end_id: int) -> None:
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.end = np.int32(end_id).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = out = np.array(ids, np.int32).tobytes()
-        return out
-
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split() if text else ())) + self.end
-
-
-@cache
-def word_tokenizer(tokenizer_file: str, end_id: int) -> WordTokenizer:
-    return WordTokenizer(tokenizer_file, end_id)
-
-
 def tokenise(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
     """(doc_id, ids) of every row, ``end_id`` last; a null or empty text has that id alone."""
     path = os.fspath(tokenizer_file)
