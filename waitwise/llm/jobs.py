@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.llm import exact, lines, packing, passages, pieces, pii, secrets, similar, toxicity, vectors
+from waitwise.llm import bins, exact, lines, packing, passages, pieces, pii, secrets, similar, toxicity, vectors
 from waitwise.llm.words import word_tokenizer
 from waitwise.sources.tables import table_path
 
@@ -120,6 +120,17 @@ def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "ids_crc32"]))
 
 
+def whole_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens in as few sequences of 4096 as possible; only longer documents are cut."""
+    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return bins.piece_batches(pieces.id_batches(batches, word_tokenizer(path, 1).encode), keep_ids=False)
+
+    placed = bins.place(_read(spark, root, "documents").select("doc_id", "text").mapInArrow(run, bins.PIECES))
+    return placed.withColumn("piece", F.col("piece").cast("int"))
+
+
 def subword_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded into subword pieces and decoded again, in one Python step."""
     model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
