@@ -5,16 +5,17 @@ from __future__ import annotations
 import glob
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from waitwise import FACT_COLUMNS, jobs
+from waitwise import FACT_COLUMNS, facts, jobs
 from waitwise.plans import cleaning, loading
 from waitwise.sinks import write_archive_months
 from waitwise.sources.tables import read_table
 
 
 def _seed(spark, root, path):
-    read_table(spark, root, "wait_history").write.mode("overwrite").partitionBy("park_id").parquet(path)
+    facts.append(read_table(spark, root, "wait_history"), path)
 
 
 def test_archive_load_is_idempotent(spark, data_root, tmp_path):
@@ -103,13 +104,19 @@ def test_yearly_consolidation_ranks_every_row(spark, data_root, tmp_path):
     assert glob.glob(f"{out}/year=*/*.csv")
 
 
-def test_unify_reports_dedup_counts(spark, data_root):
-    root = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_history_report_accounts_for_every_row(spark, data_root, tmp_path, folder):
+    root = f"{data_root}/{folder}"
     t = lambda n: read_table(spark, root, n)
-    counts = cleaning.dedup_counts(t("poll_lines"), t("export_named"), t("export_api"), t("export_split"),
-                                   t("attractions"), t("name_aliases")).first()
-    assert counts.rows_before >= counts.rows_after > 0
-    out = jobs.unify_home_history(spark, root)
+    out = jobs.unify_home_history(spark, root, work=str(tmp_path / "work"))
+    report = {r.source: r for r in jobs.home_history_report(spark, root).collect()}
+    assert {tuple(r) for r in report.values()} == {tuple(r) for r in spark.read.parquet(f"{tmp_path}/work/report").collect()}
+    assert set(report) == {"polls", "export 1", "export 2", "export 3"}
+    assert all(r.rows_in == r.undated + r.duplicates + r.closed + r.bad_wait + r.kept for r in report.values())
+    union = cleaning.unified_sources(t("poll_lines"), t("export_named"), t("export_api"), t("export_split"), t("attractions"), t("name_aliases"))
+    assert sum(r.rows_in for r in report.values()) == union.count()
+    assert sum(r.undated for r in report.values()) == union.where("local_ts IS NULL").count()
+    assert sum(r.kept for r in report.values()) == out.count() == spark.read.parquet(f"{tmp_path}/work/archive").count()
     assert out.groupBy("id", "data_local", "hora_local").count().where("count > 1").count() == 0
 
 

@@ -12,11 +12,12 @@ from waitwise.functions.time import (
     monday_week_of_month,
     monday_week_of_year,
     parse_date_any,
+    parse_utc_instant,
     time_of_day_micros,
 )
 from waitwise.operators import observations, profiles
 from waitwise.sources.archive import archive_to_utc
-from waitwise.sources.polls import number_to_long
+from waitwise.functions.cast import number_to_long, whole_number
 
 
 def test_local_time_follows_each_zone_and_daylight_saving(spark):
@@ -85,3 +86,13 @@ def test_calendar_weeks(spark):
     df = spark.createDataFrame([("2023-01-01",), ("2024-12-30",), ("2025-03-31",)], "d STRING").select(F.to_date("d").alias("d"))
     got = df.select(iso_week_adjusted("d"), monday_week_of_year("d"), monday_week_of_month("d")).collect()
     assert [tuple(r) for r in got] == [(0, 0, 0), (1, 53, 5), (14, 13, 5)]
+
+
+def test_numbers_and_stamps_are_read_strictly(spark):
+    texts = ["21306.0", "12d", "5.7", "0x1p3", " 7 ", "-1", "", "12:30:00", "2026-04-01 12:30:00", "2026-04-01T12:30:00+03:00", "not available"]
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = df.select(number_to_long(F.col("t")).alias("id"), whole_number(F.col("t")).alias("wait"), F.unix_timestamp(parse_utc_instant("t")).alias("at")).collect()
+    assert [r.id for r in got] == [21306, None, 5, None, 7, -1, *[None] * 5]
+    assert [r.wait for r in got] == [21306, None, None, None, 7, -1, *[None] * 5]
+    noon = int(dt.datetime(2026, 4, 1, 12, 30, tzinfo=dt.timezone.utc).timestamp())
+    assert [r.at for r in got] == [*[None] * 8, noon, noon - 3 * 3600, None]

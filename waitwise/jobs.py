@@ -3,28 +3,36 @@
 ``root`` is a folder holding ``<table>.parquet`` for the tables used:
 wait_history (fact table), poll_lines, live_payloads, archive_rows,
 export_named, export_api, export_split, operating_days, venues, attractions
-and name_aliases. Jobs that also write take an explicit output folder.
+and name_aliases. Jobs that also write take their output folder; without one
+they write to a fresh folder under the session's checkpoint folder. Loads append to
+the fact table ``table``, which :func:`waitwise.facts.append` may have begun.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise import HOME_PARK_ID
+from waitwise import HOME_PARK_ID, facts
 from waitwise.functions import names as name_fn
-from waitwise.operators import calendars, dedup, live, observations, profiles, stoppages
+from waitwise.functions.time import hhmmss, shifted_wall
+from waitwise.operators import calendar_repair, calendars, dedup, live, observations, profiles, stoppages, upkeep
 from waitwise.operators.forecast import queue_forecast as _queue_forecast
 from waitwise.plans import cleaning, loading
 from waitwise.session import ensure_checkpoint_dir
+from waitwise.sinks import write_archive_months, write_by_year, write_yearly_csv
 from waitwise.sources import archive as archive_src
-from waitwise.sources import exports, polls
+from waitwise.sources import exports, files, polls
 from waitwise.sources import live as live_src
 from waitwise.sources.calendar import load_operating_calendar as _load_calendar
+from waitwise.sources.calendar import repeated_dates
 from waitwise.sources.tables import read_table, stream_path
-from waitwise.functions.time import hhmmss, shifted_wall
+from waitwise.streaming.live import payload_rows
+from waitwise.streaming.polls import poll_rows
+from waitwise.streaming.rollup import run_rollup
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,6 +45,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/waitwise-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """The rows as computed now, so that writing, reporting and returning them computes them once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 # --- dashboard aggregates -------------------------------------------------
 
 def list_parks(spark, root):
@@ -150,16 +164,18 @@ def month_anchor(spark, root):
 
 
 def crowd_calendar_year(spark, root, out: str | None = None):
-    result = calendars.crowd_calendar_year(_t(spark, root, "archive_rows"))
-    if out:
-        from waitwise.sinks import write_by_year
-
-        write_by_year(result, out)
+    """The crowd calendar of every year, also written as one table per year."""
+    result = _saved(calendars.crowd_calendar_year(_t(spark, root, "archive_rows")))
+    write_by_year(result, out or run_folder(spark, "crowd-calendar"))
     return result
 
 
 # --- row operators ----------------------------------------------------------
 
+def _report_repeated_dates(spark, root, report: str | None):
+    repeated_dates(_t(spark, root, "operating_days")).write.parquet(report or run_folder(spark, "repeated-dates"))
+
+
 def keep_rides(spark, root, list_name: str = "clean"):
     return observations.keep_rides(_t(spark, root, "wait_history"), _t(spark, root, "attractions"), list_name)
 
@@ -176,7 +192,9 @@ def keep_local_hours(spark, root, lo: int = 8, hi: int = 22):
     return observations.keep_local_hours(_t(spark, root, "wait_history"), _t(spark, root, "venues"), lo, hi)
 
 
-def keep_open_days(spark, root):
+def keep_open_days(spark, root, report: str | None = None):
+    """Rows of open days; calendar dates given more than once are written to ``report``."""
+    _report_repeated_dates(spark, root, report)
     return observations.keep_open_days(_t(spark, root, "wait_history"), _t(spark, root, "operating_days"))
 
 
@@ -308,7 +326,9 @@ def fixed_offset_local(spark, root, hours: int = -3):
                        F.to_date(wall).alias("data_local"), hhmmss(wall).alias("hora_local"))
 
 
-def load_operating_calendar(spark, root):
+def load_operating_calendar(spark, root, report: str | None = None):
+    """The dates given once; those given more than once are written to ``report``."""
+    _report_repeated_dates(spark, root, report)
     return _load_calendar(_t(spark, root, "operating_days"))
 
 
@@ -341,6 +361,10 @@ def longest_queues(spark, root, k: int = 4):
     return live.longest_queues(_t(spark, root, "live_payloads"), _t(spark, root, "attractions"), k)
 
 
+def live_trend(spark, root):
+    return live.live_trend(_t(spark, root, "live_payloads"), _t(spark, root, "wait_history"), _t(spark, root, "venues"), _t(spark, root, "attractions"))
+
+
 def late_payloads(spark, root, least_seconds: int = 3600):
     return live.late_payloads(_t(spark, root, "live_payloads"), least_seconds)
 
@@ -351,64 +375,130 @@ def status_board(spark, root):
 
 # --- pipelines ------------------------------------------------------------------
 
-def clean_home_polls(spark, root, out: str | None = None):
-    result = cleaning.clean_home_polls(_t(spark, root, "poll_lines"), _t(spark, root, "attractions"),
-                                       _t(spark, root, "operating_days"))
-    if out:
-        from waitwise.sinks import write_archive_months
+def clean_home_polls(spark, root, work: str | None = None):
+    """The cleaned home-park archive.
 
-        write_archive_months(result, out)
+    Writes it by month to ``<work>/archive``, the lines read and rejected per file to
+    ``<work>/files`` and calendar dates given more than once to ``<work>/repeated_dates``.
+    """
+    work = work or run_folder(spark, "clean-home-polls")
+    lines, days = _t(spark, root, "poll_lines"), _t(spark, root, "operating_days")
+    result = _saved(cleaning.clean_home_polls(lines, _t(spark, root, "attractions"), days))
+    write_archive_months(result, f"{work}/archive")
+    polls.ingest_report(lines).write.mode("overwrite").parquet(f"{work}/files")
+    repeated_dates(days).write.mode("overwrite").parquet(f"{work}/repeated_dates")
     return result
 
 
-def unify_home_history(spark, root, out: str | None = None):
-    result = cleaning.unify_home_history(
+def _history_minutes(spark, root):
+    return cleaning.history_minutes(
         _t(spark, root, "poll_lines"), _t(spark, root, "export_named"), _t(spark, root, "export_api"),
-        _t(spark, root, "export_split"), _t(spark, root, "attractions"), _t(spark, root, "name_aliases"),
-        _t(spark, root, "operating_days"),
-    )
-    if out:
-        from waitwise.sinks import write_archive_months
+        _t(spark, root, "export_split"), _t(spark, root, "attractions"), _t(spark, root, "name_aliases"))
 
-        write_archive_months(result, out)
+
+def unify_home_history(spark, root, work: str | None = None):
+    """The unified home-park archive, written by month to ``<work>/archive``; what became of all rows goes to ``<work>/report``."""
+    work = work or run_folder(spark, "home-history")
+    minutes, days = _saved(_history_minutes(spark, root)), _t(spark, root, "operating_days")
+    result = cleaning.kept_history(minutes, days)
+    write_archive_months(result, f"{work}/archive")
+    cleaning.history_report(minutes, days).write.mode("overwrite").parquet(f"{work}/report")
     return result
 
 
+def home_history_report(spark, root):
+    return cleaning.history_report(_history_minutes(spark, root), _t(spark, root, "operating_days"))
+
+
+def _stored(spark, root, table: str | None):
+    return _t(spark, root, "wait_history") if table is None else facts.read(spark, table)
+
+
+def _load(spark, rows, table: str | None, name: str):
+    ensure_checkpoint_dir(spark)
+    return loading.append_rows(rows, table or f"{run_folder(spark, name)}/facts")
+
+
 def backfill_home_gap(spark, root, start: str = "2026-04-09", end: str = "2026-05-11", table: str | None = None):
+    """The home park's rows of a date range, appended to ``table``."""
     rows = loading.backfill_home_gap_rows(_t(spark, root, "poll_lines"), _t(spark, root, "attractions"),
                                           _t(spark, root, "name_aliases"), start, end)
-    if table:
-        loading.run_append(rows, table)
-    return rows
+    return _load(spark, rows, table, "backfill")
 
 
 def load_archive_incremental(spark, root, table: str | None = None):
-    """Rows the archive load appends; with ``table`` they are appended there.
+    """Archive rows that ``table`` (or else wait_history) lacks, appended to it; a second run appends nothing."""
+    rows = loading.load_archive_incremental_rows(_t(spark, root, "archive_rows"), _t(spark, root, "attractions"), _stored(spark, root, table))
+    return _load(spark, rows, table, "archive-load")
+
+
+def load_other_parks(spark, root, table: str | None = None, report: str | None = None):
+    """Rows of other parks' poll files that ``table`` (or else wait_history) lacks, appended to it.
 
-    ``table`` is a fact table seeded from wait_history; a second run against
-    it appends nothing.
+    Which files were loaded or skipped, and why, is written to ``report``.
     """
-    stored = _t(spark, root, "wait_history") if table is None else spark.read.parquet(table)
-    rows = loading.load_archive_incremental_rows(_t(spark, root, "archive_rows"), _t(spark, root, "attractions"), stored)
-    if table:
-        loading.run_append(rows, table)
-    return rows
+    lines, venues = _t(spark, root, "poll_lines"), _t(spark, root, "venues")
+    loading.file_outcomes(lines, venues).write.parquet(report or f"{run_folder(spark, 'other-parks')}/files")
+    return _load(spark, loading.load_other_parks_rows(lines, venues, _stored(spark, root, table)), table, "other-parks")
 
 
-def load_other_parks(spark, root, table: str | None = None):
-    stored = _t(spark, root, "wait_history") if table is None else spark.read.parquet(table)
-    rows = loading.load_other_parks_rows(_t(spark, root, "poll_lines"), _t(spark, root, "venues"), stored)
-    if table:
-        loading.run_append(rows, table)
-    return rows
+def bulk_load_report(spark, root):
+    return loading.bulk_load_report(_t(spark, root, "poll_lines"), _t(spark, root, "venues"), _t(spark, root, "wait_history"))
 
 
-def consolidate_yearly_archive(spark, root, out: str | None = None):
-    rows = loading.consolidate_yearly_rows(_t(spark, root, "archive_rows"))
-    if out:
-        from waitwise.sinks import write_yearly_csv
+def _backups(spark, root):
+    return [_t(spark, root, name) for name in ("poll_lines", "archive_rows", "live_payloads", "venues", "attractions")]
+
+
+def restore_fact_table(spark, root, table: str | None = None):
+    """The fact table rebuilt from poll files, archive and snapshots, written to the new table ``table``."""
+    return _load(spark, loading.restored_facts(*_backups(spark, root)), table, "restored")
+
+
+def audit_backups(spark, root):
+    return upkeep.backup_audit(_t(spark, root, "wait_history"), loading.backup_rows(*_backups(spark, root)), _t(spark, root, "venues"))
+
+
+def clean_fact_table(spark, root, table: str | None = None):
+    """The whole fact table cleaned, written to the new table ``table``."""
+    rows = upkeep.clean_facts(_t(spark, root, "wait_history"), _t(spark, root, "venues"), _t(spark, root, "attractions"), _t(spark, root, "operating_days"))
+    return _load(spark, rows, table, "cleaned")
+
+
+def ride_roster(spark, root):
+    """Every ride in the history, the backups and the attractions, with its names over time."""
+    archive = archive_src.archive_to_utc(_t(spark, root, "archive_rows")).select("ride_id", F.col("name").alias("ride_name"), "timestamp_utc")
+    export = exports.api_sightings(_t(spark, root, "export_api"))
+    home = archive.union(export).withColumn("park_id", F.lit(HOME_PARK_ID))
+    venues = _t(spark, root, "venues")
+    seen = [_t(spark, root, "wait_history"), payload_rows(_t(spark, root, "live_payloads"), venues), poll_rows(_t(spark, root, "poll_lines"), venues), home]
+    sightings = [rows.select("park_id", "ride_id", F.col("ride_name").alias("name"), F.col("timestamp_utc").alias("seen_at")) for rows in seen]
+    return upkeep.ride_roster(reduce(DataFrame.union, sightings), _t(spark, root, "attractions"))
 
-        write_yearly_csv(rows, out)
+
+def calendar_defects(spark, root):
+    return calendar_repair.calendar_defects(_t(spark, root, "operating_days"), _t(spark, root, "wait_history"), _t(spark, root, "venues"))
+
+
+def complete_operating_calendar(spark, root, out: str | None = None):
+    """The calendar mended and extended to every park, written to ``out``."""
+    result = _saved(calendar_repair.completed_calendar(_t(spark, root, "operating_days"), _t(spark, root, "wait_history"), _t(spark, root, "venues")))
+    result.write.parquet(out or run_folder(spark, "completed-calendar"))
+    return result
+
+
+def import_backup(spark, folder: str, work: str | None = None):
+    """Samples of all poll and archive files below ``folder``, written to ``<work>/samples``; rows per file and files skipped go to ``<work>/files``."""
+    work = work or run_folder(spark, "backup")
+    files.read_backup(spark, folder).write.parquet(f"{work}/samples")
+    files.backup_report(spark, folder).write.parquet(f"{work}/files")
+    return spark.read.parquet(f"{work}/samples")
+
+
+def consolidate_yearly_archive(spark, root, out: str | None = None):
+    """The monthly archive in one order per year, also written as one CSV folder per year."""
+    rows = _saved(loading.consolidate_yearly_rows(_t(spark, root, "archive_rows")))
+    write_yearly_csv(rows, out or run_folder(spark, "yearly-archive"))
     return rows
 
 
@@ -439,3 +529,8 @@ def ingest_poll_stream(spark, root, work: str | None = None):
     work = work or run_folder(spark, "poll-ingest")
     return run_poll_ingest(spark, stream_path(root, "poll_lines"), _t(spark, root, "venues"), _t(spark, root, "wait_history"), work)
 
+
+def dashboard_rollup(spark, root, work: str | None = None):
+    """Sums and counts behind the dashboard's averages, over the history and all landed snapshots."""
+    work = work or run_folder(spark, "rollup")
+    return run_rollup(spark, stream_path(root, "live_payloads"), _t(spark, root, "wait_history"), _t(spark, root, "venues"), _t(spark, root, "name_aliases"), work)

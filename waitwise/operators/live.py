@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitwise import HOME_PARK_ID
-from waitwise.dims import allow_list_ids, small
+from waitwise.dims import allow_list_ids, small, with_zone
 from waitwise.functions.names import title_case
+from waitwise.operators.localtime import with_local_parts
 from waitwise.sources.live import current_snapshots, flatten_payloads
 
 LIVE_LIST = "live"
@@ -62,6 +63,27 @@ def longest_queues(payloads: DataFrame, attractions: DataFrame, k: int = 4) -> D
     )
 
 
+RISING, FALLING = "Alta", "Baixa"
+
+
+def live_trend(payloads: DataFrame, history: DataFrame, venues: DataFrame, attractions: DataFrame) -> DataFrame:
+    """Every counted ride of the current snapshots, its usual wait at that local hour, and whether its queue is longer.
+
+    The usual wait is the mean of stored waits from 1 to 300. Of the history only the
+    rides now listed are read on past the scan. A trend needs an open ride with such a wait.
+    """
+    queueing = F.col("wait_time").between(1, 300)
+    rides = with_local_parts(with_zone(current_rides(payloads, attractions), venues), ts_col="collected_at", parts=("hour",))
+    listed = small(rides.select("park_id", "ride_id").distinct())
+    past = history.select("park_id", "ride_id", "wait_time", "timestamp_utc").where(queueing).join(listed, ["park_id", "ride_id"], "left_semi")
+    usual = with_local_parts(with_zone(past, venues), parts=("hour",)).groupBy("park_id", "ride_id", "hour").agg(F.avg("wait_time").alias("usual_wait"))
+    change = F.when(F.col("is_open") & queueing, F.col("wait_time") - F.col("usual_wait"))
+    return rides.join(usual, ["park_id", "ride_id", "hour"], "left").select(
+        "park_id", "position", "ride_id", title_case(F.col("name")).alias("name"), "hour", "wait_time", "usual_wait", change.alias("change"),
+        F.when(change > 0, RISING).when(change < 0, FALLING).alias("trend"),
+    )
+
+
 def status_text() -> F.Column:
     w = F.col("wait_time")
     closed = ~F.coalesce(F.col("is_open"), F.lit(False)) | w.isNull() | (w == 0)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from waitwise import FACT_COLUMNS, HOME_PARK_ID, HOME_ZONE
 from waitwise.dims import keep_allowed, small, with_zone
+from waitwise.facts import MONTH, utc_month
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.localtime import with_local_parts
 from waitwise.sources.calendar import load_operating_calendar
@@ -22,9 +23,10 @@ def attach_timezone(obs: DataFrame, venues: DataFrame) -> DataFrame:
     return with_zone(obs, venues)
 
 
-def with_local_time(obs: DataFrame, venues: DataFrame) -> DataFrame:
-    """Add zone, local_ts (wall time, DST-aware), local_date, year, hour and minute."""
-    return with_local_parts(with_zone(obs, venues))
+def with_local_time(obs: DataFrame, venues: DataFrame,
+                    parts: tuple[str, ...] = ("local_ts", "local_date", "year", "hour", "minute")) -> DataFrame:
+    """Add zone and the chosen parts of the park's wall time (DST-aware)."""
+    return with_local_parts(with_zone(obs, venues), parts=parts)
 
 
 def keep_rides(obs: DataFrame, attractions: DataFrame, list_name: str = "clean") -> DataFrame:
@@ -124,14 +126,14 @@ def attach_land(obs: DataFrame, attractions: DataFrame, default: str = "Outros",
 
 
 def with_calendar(rows: DataFrame, operating_days: DataFrame, date_col: str,
-                  park_id: int = HOME_PARK_ID) -> DataFrame:
+                  park_id: int = HOME_PARK_ID, how: str = "inner") -> DataFrame:
     """Join the park's calendar (dates given once) on ``date_col``; adds opening_us, closing_us, park_open."""
     cal = small(
         load_operating_calendar(operating_days.where(F.col("park_id") == park_id)).select(
             F.col("date").alias("__date"), "park_open", "opening_us", "closing_us"
         )
     )
-    return rows.join(cal, rows[date_col] == cal["__date"], "inner").drop("__date")
+    return rows.join(cal, rows[date_col] == cal["__date"], how).drop("__date")
 
 
 def keep_open_days(obs: DataFrame, operating_days: DataFrame, park_id: int = HOME_PARK_ID,
@@ -163,8 +165,9 @@ def stored_keys(existing: DataFrame, park_id: int | None = None, batch: DataFram
     """Distinct (park_id, ride_id, second) keys of stored fact rows.
 
     With ``batch`` only stored rows on the (park, UTC day)s that the batch
-    touches are read, so an incremental load compares against the affected
-    days instead of shuffling the whole fact table. The batch's days have at
+    touches are kept, so an incremental load compares against the affected
+    days instead of shuffling the whole fact table, and of a table stored by
+    month only the affected folders are read. The batch's days have at
     most parks x days-spanned rows (3.7 million for 1,000 parks over ten
     years, about 60 MB), so they are broadcast without a counting job.
     """
@@ -173,8 +176,13 @@ def stored_keys(existing: DataFrame, park_id: int | None = None, batch: DataFram
         cols = [_utc_day(F.col("timestamp_utc")).alias("__bday")]
         if park_col is not None:
             cols.insert(0, F.col(park_col).alias("__bpid"))
-        days = F.broadcast(batch.select(*cols).where(F.col("__bday").isNotNull()).distinct())
+        days = batch.select(*cols).where(F.col("__bday").isNotNull()).distinct()
+        if MONTH in rows.columns:  # a comparison, since only a selective filter makes Spark prune by a join
+            days = days.withColumn("__bmonth", utc_month(F.timestamp_micros(F.col("__bday") * 86_400_000_000))).where("__bmonth > 0")
+        days = F.broadcast(days)
         cond = _utc_day(rows["timestamp_utc"]) == days["__bday"]
+        if MONTH in rows.columns:
+            cond = cond & (rows[MONTH] == days["__bmonth"])
         if park_col is not None:
             cond = cond & (rows["park_id"] == days["__bpid"])
         rows = rows.join(days, cond, "left_semi")

@@ -99,10 +99,13 @@ def day_heatmap(obs: DataFrame, venues: DataFrame, aliases: DataFrame, bucket: i
     named = _dashboard_names(kept, aliases).withColumn(
         "minute_bucket", (F.floor(F.col("minute") / bucket) * bucket).cast("int")
     )
-    cells = named.groupBy(
-        "park_id", F.col("local_date").alias("data_local"), "name",
-        F.col("hour").cast("int").alias("hour"), "minute_bucket",
-    ).agg(F.round(F.avg("wait_time"), 0).cast("int").alias("wait_time"))
+    return heatmap_cells(named.withColumnRenamed("local_date", "data_local"), F.avg("wait_time"))
+
+
+def heatmap_cells(rows: DataFrame, mean: F.Column) -> DataFrame:
+    """One heatmap cell per park, date, name, hour and minute bucket of ``rows``, holding the rounded ``mean``."""
+    cells = rows.groupBy("park_id", "data_local", "name", F.col("hour").cast("int").alias("hour"), "minute_bucket").agg(
+        F.round(mean, 0).cast("int").alias("wait_time"))
     return cells.select(
         "park_id", "data_local", "name", "hour", "minute_bucket",
         F.format_string("%02d:%02d", F.col("hour"), F.col("minute_bucket")).alias("label"),

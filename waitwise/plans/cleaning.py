@@ -6,7 +6,7 @@ poll parser, the per-minute deduplication and the partitioned write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwise import ARCHIVE_COLUMNS, FIXED_OFFSET_HOURS
@@ -26,15 +26,26 @@ HOME_FILE_MARKERS = ("mundo_carambola", "mundocarambola")
 CLEAN_LIST = "clean"
 
 
-def _calendar_and_range(rows: DataFrame, operating_days: DataFrame, open_rule: str) -> DataFrame:
-    """Calendar day and opening-hours filter, then the open rule and the 0..300 wait range."""
-    joined = with_calendar(rows, operating_days, "data_local")
+UNDATED, CLOSED, BAD_WAIT, KEPT = "undated", "closed", "bad_wait", "kept"
+
+
+def with_fate(rows: DataFrame, operating_days: DataFrame) -> DataFrame:
+    """Add ``fate``: the first reason to remove a row with ``local_ts`` and ``data_local``, or ``kept``."""
+    joined = with_calendar(rows, operating_days, "data_local", how="left")
     tod = wall_micros_of_day(F.col("local_ts"))
-    kept = joined.where(
-        (F.col("park_open") == F.lit(True)) & tod.between(F.col("opening_us"), F.col("closing_us"))
+    open_then = (F.col("park_open") == F.lit(True)) & tod.between(F.col("opening_us"), F.col("closing_us"))
+    fate = (
+        F.when(F.col("local_ts").isNull(), UNDATED)
+        .when(~F.coalesce(open_then, F.lit(False)), CLOSED)
+        .when(~F.coalesce(F.col("wait_time").between(0, 300), F.lit(False)), BAD_WAIT)
+        .otherwise(KEPT)
     )
-    flagged = kept.withColumn("is_open", open_flag(open_rule))
-    return flagged.where(F.col("wait_time").between(0, 300))
+    return joined.withColumn("fate", fate)
+
+
+def _calendar_and_range(rows: DataFrame, operating_days: DataFrame, open_rule: str) -> DataFrame:
+    """Calendar day, opening-hours and wait-range filters, then the open rule."""
+    return with_fate(rows, operating_days).where(F.col("fate") == KEPT).withColumn("is_open", open_flag(open_rule))
 
 
 def _with_year_month(df: DataFrame) -> DataFrame:
@@ -104,11 +115,15 @@ def unified_sources(lines: DataFrame, export_named: DataFrame, export_api: DataF
     return named_rows.withColumn("name", F.coalesce("__canonical", "name")).drop("__key", "__canonical")
 
 
+SOURCES = ("polls", "export 1", "export 2", "export 3")  # by source_rank, from 1 on
+
+
 def dedup_first_per_minute(rows: DataFrame) -> DataFrame:
     """Keep the first row per (id, local minute) by source rank, file, line or time, wait.
 
     An aggregate of ``min(struct(order..., row...))``: map-side partial
-    aggregation, so repeated samples never gather into one task.
+    aggregation, so repeated samples never gather into one task. Adds the
+    ``source_rank`` of the row kept and, by source, the number of ``rows`` there were.
     """
     order = [
         F.col("source_rank"),
@@ -119,31 +134,58 @@ def dedup_first_per_minute(rows: DataFrame) -> DataFrame:
     ]
     payload = [F.col(c) for c in ("name", "is_open", "data_local", "hora_local")]
     fields = [o.alias(f"__o{i}") for i, o in enumerate(order)] + payload
+    counts = [F.count_if(F.col("source_rank") == k) for k in range(1, len(SOURCES) + 1)]
     grouped = rows.groupBy("id", F.date_trunc("minute", F.col("local_ts")).alias("__minute")).agg(
-        F.min(F.struct(*fields)).alias("__r")
+        F.min(F.struct(*fields)).alias("__r"), F.array(*counts).alias("rows")
     )
     return grouped.select(
         "id", "__r.name", "__r.is_open", F.col("__r.__o8").alias("wait_time"), "__r.data_local",
-        "__r.hora_local", F.col("__r.__o6").alias("local_ts"),
+        "__r.hora_local", F.col("__r.__o6").alias("local_ts"), F.col("__r.__o0").alias("source_rank"), "rows",
     )
 
 
-def unify_home_history(lines: DataFrame, export_named: DataFrame, export_api: DataFrame, export_split: DataFrame,
-                       attractions: DataFrame, aliases: DataFrame, operating_days: DataFrame) -> DataFrame:
-    """Polls + three recovered exports -> one deduplicated, calendar-filtered archive.
+def history_minutes(lines: DataFrame, export_named: DataFrame, export_api: DataFrame, export_split: DataFrame,
+                    attractions: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Polls and the three recovered exports, one row per (id, local minute), before any row is judged."""
+    return dedup_first_per_minute(unified_sources(lines, export_named, export_api, export_split, attractions, aliases))
 
-    Deduplication runs before the wait-range filter, so an invalid first
+
+def kept_history(minutes: DataFrame, operating_days: DataFrame) -> DataFrame:
+    """The rows of :func:`history_minutes` that pass the calendar and the wait range.
+
+    Deduplication comes before the wait-range filter, so an invalid first
     sample of a minute still removes a later valid one.
     """
-    union = unified_sources(lines, export_named, export_api, export_split, attractions, aliases)
-    first = dedup_first_per_minute(union)
-    cleaned = _calendar_and_range(first, operating_days, "zero_closes_positive_opens")
-    return _with_year_month(cleaned)
-
-
-def dedup_counts(lines: DataFrame, export_named: DataFrame, export_api: DataFrame, export_split: DataFrame,
-                 attractions: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Rows before and after the per-minute deduplication of the unified sources."""
-    union = unified_sources(lines, export_named, export_api, export_split, attractions, aliases)
-    per_key = union.groupBy("id", F.date_trunc("minute", F.col("local_ts")).alias("m")).agg(F.count(F.lit(1)).alias("n"))
-    return per_key.agg(F.sum("n").cast("bigint").alias("rows_before"), F.count(F.lit(1)).cast("bigint").alias("rows_after"))
+    return _with_year_month(_calendar_and_range(minutes, operating_days, "zero_closes_positive_opens"))
+
+
+def history_report(minutes: DataFrame, operating_days: DataFrame) -> DataFrame:
+    """Per source: the rows it brings, and how many each cleaning step removes.
+
+    Each row counts once, for the first step that removes it: no valid local
+    time, another row of its minute kept, the calendar, the wait range.
+    """
+    fated = with_fate(minutes, operating_days)
+    undated = F.col("fate") == UNDATED
+    per_source = fated.select("fate", "source_rank", F.posexplode("rows").alias("k", "n"), undated.alias("undated"))
+    first = (F.col("source_rank") == F.col("k") + 1) & ~F.col("undated")
+
+    def total(value: Column, name: str) -> Column:
+        return F.sum(value).cast("bigint").alias(name)
+
+    counts = per_source.groupBy("k").agg(
+        total(F.col("n"), "rows_in"),
+        total(F.when(F.col("undated"), F.col("n")).otherwise(0), UNDATED),
+        total(F.when(F.col("undated"), 0).otherwise(F.col("n") - first.cast("int")), "duplicates"),
+        *[total((first & (F.col("fate") == fate)).cast("int"), fate) for fate in (CLOSED, BAD_WAIT, KEPT)],
+    )
+    columns = ["rows_in", UNDATED, "duplicates", CLOSED, BAD_WAIT, KEPT]
+    sources = F.posexplode(F.array(*[F.lit(name) for name in SOURCES])).alias("k", "source")
+    named = minutes.sparkSession.range(1).select(sources).join(counts, "k", "left")
+    return named.select("source", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in columns])
+
+
+def unify_home_history(lines: DataFrame, export_named: DataFrame, export_api: DataFrame, export_split: DataFrame,
+                       attractions: DataFrame, aliases: DataFrame, operating_days: DataFrame) -> DataFrame:
+    """Polls + three recovered exports -> one deduplicated, calendar-filtered archive."""
+    return kept_history(history_minutes(lines, export_named, export_api, export_split, attractions, aliases), operating_days)

@@ -1,7 +1,7 @@
 """Loads into the fact table: backfill, incremental archive load, multi-park load.
 
-Each ``*_rows`` function returns the rows a load would append; the
-``run_*`` functions append them. Idempotence comes from the anti-join on
+Each ``*_rows`` function returns the rows a load would append;
+:func:`append_rows` appends them. Idempotence comes from the anti-join on
 (park, ride, UTC second) against the rows already stored, so a rerun with the
 same input appends nothing.
 """
@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise.functions.cast import try_cast
-from waitwise import FACT_COLUMNS, FIXED_OFFSET_HOURS, HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
+from waitwise import FACT_COLUMNS, facts, FIXED_OFFSET_HOURS, HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
 from waitwise.dims import keep_allowed, small
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.localtime import with_local_parts
 from waitwise.operators.observations import attach_land, new_rows_only, open_flag
-from waitwise.sinks import append_observations
 from waitwise.sources.archive import archive_to_utc
 from waitwise.sources.polls import (
     DEFAULT_WINDOW,
@@ -25,9 +23,12 @@ from waitwise.sources.polls import (
     conform,
     file_date,
     in_backfill_window,
+    ingest_report,
     parse_poll_lines,
     tag_parks,
 )
+from waitwise.streaming.live import payload_rows
+from waitwise.streaming.polls import poll_rows
 
 HOME_FILE_PATTERN = r"^mundo_carambola_(\d{4}-\d{2}-\d{2})\.csv$"
 
@@ -83,7 +84,7 @@ def backfill_home_gap_rows(lines: DataFrame, attractions: DataFrame, aliases: Da
 
 
 def archive_fact_rows(archive: DataFrame, attractions: DataFrame, offset_hours: int = -FIXED_OFFSET_HOURS) -> DataFrame:
-    """Archive rows -> home-park fact rows (UTC = local + 3 h; unparseable rows drop)."""
+    """Archive rows -> home-park fact rows with their origin (UTC = local + 3 h; unparseable rows drop)."""
     utc = archive_to_utc(archive, offset_hours).where(F.col("timestamp_utc").isNotNull())
     rows = utc.select(
         F.lit(HOME_PARK_ID).cast("bigint").alias("park_id"),
@@ -95,47 +96,96 @@ def archive_fact_rows(archive: DataFrame, attractions: DataFrame, offset_hours:
         "is_open",
         "timestamp_utc",
         F.lit(HOME_ZONE).alias("timezone"),
+        facts.origin(facts.ARCHIVE, file=F.col("source_file"), at=F.col("timestamp_utc")),
     )
     landed = attach_land(rows, attractions)
-    return landed.withColumn("land", F.col("land_resolved")).select(*FACT_COLUMNS)
+    return landed.withColumn("land", F.col("land_resolved")).select(*FACT_COLUMNS, "origin")
 
 
 def load_archive_incremental_rows(archive: DataFrame, attractions: DataFrame, stored: DataFrame) -> DataFrame:
     """Archive rows whose (ride, UTC second) is not yet stored for the home park."""
-    rows = archive_fact_rows(archive, attractions)
+    rows = archive_fact_rows(archive, attractions).drop("origin")
     return new_rows_only(rows, stored, park_col=None, park_id=HOME_PARK_ID)
 
 
-def load_other_parks_rows(lines: DataFrame, venues: DataFrame, stored: DataFrame,
-                          windows: dict[str, tuple[str, str]] | None = None,
-                          default: tuple[str, str] = DEFAULT_WINDOW,
-                          use_windows: bool = True) -> DataFrame:
-    """Poll files of non-home parks -> fact rows not yet stored, without cleaning.
+HOME, NO_PARK, NO_DATE, OUTSIDE, UNUSABLE, LOADED = "home", "no park", "no date", "outside window", "unusable", "loaded"
+
+
+def file_outcomes(lines: DataFrame, venues: DataFrame, windows: dict[str, tuple[str, str]] | None = None,
+                  default: tuple[str, str] = DEFAULT_WINDOW, use_windows: bool = True) -> DataFrame:
+    """What the multi-park load does with each poll file: source_file, park_id, file_date, outcome, parsed.
+
+    The first rule that applies decides; only ``loaded`` files give rows. ``parsed`` counts the rows of a loaded file.
+    """
+    tagged = tag_parks(lines, venues, home_marker=None).select("source_file", "park_id", "slug")
+    files = ingest_report(lines).join(small(tagged), "source_file", "left").withColumn("file_date", file_date(F.col("source_file")))
+    home = F.lower(base_name(F.col("source_file"))).contains("carambola")
+    inside = in_backfill_window(F.col("slug"), F.col("file_date"), windows, default) if use_windows else F.lit(True)
+    outcome = (
+        F.when(home, HOME).when(F.col("park_id").isNull(), NO_PARK).when(F.col("file_date").isNull() & F.lit(use_windows), NO_DATE)
+        .when(~inside, OUTSIDE).when(F.col("skipped"), UNUSABLE).otherwise(LOADED)
+    )
+    return files.select(
+        "source_file", F.when(~home, F.col("park_id")).alias("park_id"), "file_date", outcome.alias("outcome"),
+        F.when(outcome == LOADED, F.col("parsed")).otherwise(F.lit(0)).cast("bigint").alias("parsed"),
+    )
+
 
-    Files are tagged by slug (lowest priority first) and kept inside their
-    park's date window. Repeats within the input all load.
+def other_parks_rows(lines: DataFrame, venues: DataFrame, windows: dict[str, tuple[str, str]] | None = None,
+                     default: tuple[str, str] = DEFAULT_WINDOW, use_windows: bool = True) -> DataFrame:
+    """Fact rows of the non-home poll files inside their park's date window, with their ``source_file``.
+
+    Files are tagged by slug (lowest priority first). Nothing is cleaned and repeats stay.
     """
     tagged = tag_parks(lines, venues).withColumn("file_date", file_date(F.col("source_file")))
     if use_windows:
         tagged = tagged.where(in_backfill_window(F.col("slug"), F.col("file_date"), windows, default))
-    files = tagged.select("source_file", "park_id", "park_name", "timezone")
+    files = small(tagged.select("source_file", "park_id", "park_name", "timezone"))
     selected = lines.join(files.select("source_file"), "source_file", "left_semi")
-    parsed = parse_poll_lines(selected).join(files, "source_file")
-    rows = conform(parsed)
-    return new_rows_only(rows, stored)
+    return conform(parse_poll_lines(selected).join(files, "source_file"), extra=("source_file",))
 
 
-def run_append(rows: DataFrame, table: str) -> int:
-    """Append rows to the fact table and return how many were written.
+def load_other_parks_rows(lines: DataFrame, venues: DataFrame, stored: DataFrame,
+                          windows: dict[str, tuple[str, str]] | None = None,
+                          default: tuple[str, str] = DEFAULT_WINDOW,
+                          use_windows: bool = True) -> DataFrame:
+    """Poll files of non-home parks -> fact rows not yet stored, without cleaning. Repeats within the input all load."""
+    return new_rows_only(other_parks_rows(lines, venues, windows, default, use_windows).drop("source_file"), stored)
+
+
+def bulk_load_report(lines: DataFrame, venues: DataFrame, stored: DataFrame) -> DataFrame:
+    """For every poll file: whether the multi-park load takes it, why not, and how many of its rows are new."""
+    new = new_rows_only(other_parks_rows(lines, venues), stored).groupBy("source_file").agg(F.count(F.lit(1)).alias("appended"))
+    found = file_outcomes(lines, venues).join(new, "source_file", "left").withColumn("appended", F.coalesce("appended", F.lit(0)).cast("bigint"))
+    return found.select("source_file", "park_id", "file_date", "outcome", "parsed", (F.col("parsed") - F.col("appended")).alias("stored"), "appended")
+
+
+def backup_rows(lines: DataFrame, archive: DataFrame, payloads: DataFrame, venues: DataFrame, attractions: DataFrame) -> DataFrame:
+    """All fact rows that poll files, the home archive and live snapshots hold, with their origins."""
+    rows = poll_rows(lines, venues).unionByName(archive_fact_rows(archive, attractions)).unionByName(payload_rows(payloads, venues))
+    return rows.where(F.col("ride_id").isNotNull() & F.col("timestamp_utc").isNotNull())
 
-    The rows are checkpointed first so the count and the write see the same
-    data and a lost executor recomputes from the checkpoint, not the sources.
+
+def restored_facts(lines: DataFrame, archive: DataFrame, payloads: DataFrame, venues: DataFrame, attractions: DataFrame) -> DataFrame:
+    """The fact table rebuilt from its backups: each (park, ride, second) once, polls before archive before snapshots."""
+    return facts.first_per_second(backup_rows(lines, archive, payloads, venues, attractions)).select(*FACT_COLUMNS)
+
+
+def append_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Append rows to the fact table and return them as they were written; no rows, no files.
+
+    They are checkpointed first, so they stay the same although the table that they were compared with
+    has them now, and a lost executor reads them back instead of the sources.
     """
     frozen = rows.checkpoint(eager=True)
-    n = frozen.count()
-    if n:
-        append_observations(frozen, table)
-    return n
+    if not frozen.isEmpty():
+        facts.append(frozen, table)
+    return frozen
+
+
+def run_append(rows: DataFrame, table: str) -> int:
+    """Append rows to the fact table and return how many were written."""
+    return append_rows(rows, table).count()
 
 
 def consolidate_yearly_rows(archive: DataFrame, first_year: int = 2023, last_year: int = 2026) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writers: fact-table appends, partitioned archives, JSON lines and yearly files.
+"""Writers: partitioned archives, JSON lines and yearly files.
 
 Writes raise on failure; nothing is swallowed. Paths are always arguments.
 """
@@ -8,22 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise import FACT_COLUMNS
-
-
-def append_observations(rows: DataFrame, table: str, partition_by: tuple[str, ...] = ("park_id",)) -> None:
-    """Append fact rows to a Parquet fact table; empty input writes no data files.
-
-    The table is partitioned by park so per-park reads prune whole folders.
-    """
-    out = rows.select(*FACT_COLUMNS)
-    out.write.mode("append").partitionBy(*partition_by).parquet(table)
-
-
-def read_observations(spark: SparkSession, table: str) -> DataFrame:
-    """Read a fact table written by :func:`append_observations` in fact-column order."""
-    return spark.read.parquet(table).select(*FACT_COLUMNS)
-
 
 def write_archive_months(archive: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Write archive rows partitioned by year and month, replacing only the months present.

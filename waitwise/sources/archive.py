@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waitwise import FIXED_OFFSET_HOURS
+from waitwise.functions.cast import number_to_long
 from waitwise.functions.time import instant_from_local, parse_date_any, time_of_day_micros
-from waitwise.sources.polls import number_to_long
 
 
 def year_of_path(path: Column) -> Column:
@@ -48,19 +48,22 @@ def coerce_ids(archive: DataFrame) -> DataFrame:
     )
 
 
+def local_instant(offset_hours: int = -FIXED_OFFSET_HOURS) -> Column:
+    """The UTC instant of ``data_local`` and ``hora_local`` with a constant offset; null if either is no date or time."""
+    return instant_from_local(parse_date_any(F.col("data_local")), time_of_day_micros(F.col("hora_local")), offset_hours)
+
+
 def archive_to_utc(archive: DataFrame, offset_hours: int = -FIXED_OFFSET_HOURS) -> DataFrame:
     """Local date and time text -> UTC instant with a constant offset (3 h by default).
 
     Times with or without seconds (and with fractions) are accepted;
     unparseable text gives a null instant and the row stays.
     """
-    date = parse_date_any(F.col("data_local"))
-    micros = time_of_day_micros(F.col("hora_local"))
     return archive.select(
         "source_file",
         F.coalesce(number_to_long(F.col("id")), F.lit(0).cast("bigint")).alias("ride_id"),
         "name",
         "is_open",
         "wait_time",
-        instant_from_local(date, micros, offset_hours).alias("timestamp_utc"),
+        local_instant(offset_hours).alias("timestamp_utc"),
     )

@@ -22,6 +22,7 @@ from waitwise.functions.time import (
     time_of_day_micros,
     wall_from_date_and_micros,
 )
+from waitwise.sources.archive import local_instant
 
 EXPORT_KEYS = "export_keys"
 UPPER_KEYS = "upper_keys"
@@ -178,3 +179,9 @@ def learn_ride_ids(export: DataFrame, offset_hours: int = FIXED_OFFSET_HOURS) ->
     return pairs.groupBy("name").agg(
         F.max_by("id", F.struct("first_seen", "id")).cast("bigint").alias("id")
     )
+
+
+def api_sightings(export: DataFrame) -> DataFrame:
+    """(ride_id, ride_name, timestamp_utc) of export 2: its API stamp or, where there is none, its local date and time."""
+    stamp = F.when(F.col("last_updated_api").isNotNull(), parse_utc_instant("last_updated_api")).otherwise(local_instant())
+    return export.select(F.col("id").alias("ride_id"), F.col("name").alias("ride_name"), stamp.alias("timestamp_utc"))

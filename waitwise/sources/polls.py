@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waitwise.functions.cast import try_cast
+from waitwise.functions.cast import number_to_long, whole_number
 from waitwise import HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
 from waitwise.dims import small
 from waitwise.functions.time import parse_utc_instant
@@ -66,15 +66,17 @@ def split_fields(line: Column, delimiter: Column) -> Column:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header line, delimiter and trimmed header names."""
-    header = lines.where(F.col("line_no") == 0).select(
-        "source_file", F.col("line").alias("header")
-    )
+    return with_header_fields(lines.where(F.col("line_no") == 0).select("source_file", F.col("line").alias("header")))
+
+
+def with_header_fields(rows: DataFrame) -> DataFrame:
+    """Add the delimiter and the trimmed names of each row's ``header``."""
     delim = delimiter_of(F.col("header"))
     names = F.transform(
         split_fields(F.col("header"), delim),
         lambda f: F.trim(F.regexp_replace(f, "﻿", "")),
     )
-    return header.select("source_file", "header", delim.alias("delimiter"), names.alias("header_fields"))
+    return rows.withColumn("delimiter", delim).withColumn("header_fields", names)
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -82,33 +84,29 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
-    """Data lines joined to their file's header and split into fields.
+    """Data lines split into fields, beside their file's header.
 
-    Adds ``fields``, ``header_fields``, ``delimiter`` and ``too_long`` (more
-    fields than the header). Blank lines and the header itself are left out.
+    Lines that bring their header's fields need no join for them. Adds ``fields``,
+    ``header_fields``, ``delimiter`` and ``too_long`` (more fields than the
+    header). Blank lines and the header itself are left out.
     """
-    headers = file_headers(lines)
     data = _data_lines(lines)
-    joined = data.join(headers, "source_file")
+    joined = data if "header_fields" in lines.columns else data.join(file_headers(lines), "source_file")
     fields = split_fields(F.col("line"), F.col("delimiter"))
     return joined.withColumn("fields", fields).withColumn(
         "too_long", F.size("fields") > F.size("header_fields")
     )
 
 
-def _field(name: str) -> Column:
+def field(name: str) -> Column:
     idx = F.array_position(F.col("header_fields"), F.lit(name)).cast("int")
     value = F.when((idx > 0) & (idx <= F.size("fields")), F.try_element_at(F.col("fields"), idx))
     return F.nullif(value, F.lit(""))
 
 
-def number_to_long(text: Column) -> Column:
-    """Numeric text, possibly written as a decimal (``21306.0``), truncated to BIGINT.
-
-    A cast alone would read ``21306d`` as a number with a type suffix.
-    """
-    t = F.trim(text)
-    return try_cast(try_cast(F.when(~F.lower(F.substring(t, -1, 1)).isin("d", "f"), t), "double"), "bigint")
+def usable() -> Column:
+    """Whether a split line belongs to a file with an id column and has no more fields than the header."""
+    return F.array_contains("header_fields", "id") & ~F.col("too_long")
 
 
 def parse_bool(text: Column) -> Column:
@@ -130,17 +128,16 @@ def parse_poll_lines(lines: DataFrame) -> DataFrame:
 
 def parse_split_lines(split: DataFrame) -> DataFrame:
     """Typed rows from the output of :func:`split_lines` (see :func:`parse_poll_lines`)."""
-    split = split.where(F.array_contains("header_fields", "id") & ~F.col("too_long"))
-    return split.select(
+    return split.where(usable()).select(
         "source_file",
         "line_no",
-        number_to_long(_field("id")).alias("id"),
-        _field("name").alias("name"),
-        parse_bool(_field("is_open")).alias("is_open"),
-        try_cast(try_cast(F.trim(_field("wait_time")), "double"), "int").alias("wait_time"),
-        parse_utc_instant(_field("last_updated_api")).alias("last_updated_api"),
-        parse_utc_instant(_field("collected_at")).alias("collected_at"),
-        _field("land").alias("land"),
+        number_to_long(field("id")).alias("id"),
+        field("name").alias("name"),
+        parse_bool(field("is_open")).alias("is_open"),
+        whole_number(field("wait_time")).alias("wait_time"),
+        parse_utc_instant(field("last_updated_api")).alias("last_updated_api"),
+        parse_utc_instant(field("collected_at")).alias("collected_at"),
+        field("land").alias("land"),
     )
 
 
@@ -250,11 +247,11 @@ def select_backfill_windows(
     return kept.select("source_file", "park_id", "file_date")
 
 
-def conform(rows: DataFrame) -> DataFrame:
+def conform(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Parsed poll rows with park columns -> the nine fact columns, without cleaning.
 
     ride_id = id, ride_name = name, timestamp_utc = collected_at, land as
-    given or ``N/A``.
+    given or ``N/A``. ``extra`` names further columns to keep.
     """
     return rows.select(
         F.col("park_id").cast("bigint").alias("park_id"),
@@ -266,6 +263,7 @@ def conform(rows: DataFrame) -> DataFrame:
         F.col("is_open"),
         F.col("collected_at").alias("timestamp_utc"),
         F.col("timezone"),
+        *extra,
     )
 
 

@@ -12,19 +12,18 @@ output instead of duplicating it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise import FACT_COLUMNS
+from waitwise import FACT_COLUMNS, facts
 from waitwise.dims import small
-from waitwise.functions.time import ts_to_second
 from waitwise.operators.live import counted_rides, open_counts
 from waitwise.operators.observations import new_rows_only
 from waitwise.sources.live import current_snapshots, flatten_payloads, payload_is_valid
 
 PAYLOAD_ROW_SCHEMA = "park_id BIGINT, collected_at TIMESTAMP, received_at TIMESTAMP, payload STRING"
-FACT_SCHEMA = ("park_id BIGINT, park_name STRING, land STRING, ride_id BIGINT, ride_name STRING, "
-               "wait_time INT, is_open BOOLEAN, timestamp_utc TIMESTAMP, timezone STRING")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,18 +33,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def earlier_batches(spark: SparkSession, sink: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty when none)."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
-def payload_fact_rows(payloads: DataFrame, venues: DataFrame) -> DataFrame:
-    """Payload rows -> fact rows, the earliest-received payload winning each (park, ride, second)."""
+def payload_rows(payloads: DataFrame, venues: DataFrame) -> DataFrame:
+    """Every ride of every payload as a fact row with its origin."""
     rides = flatten_payloads(payloads, keep=["park_id", "collected_at", "received_at"])
     v = small(venues.select(F.col("park_id").alias("__pid"), "park_name", "timezone"))
-    rows = rides.join(v, rides["park_id"] == v["__pid"], "left").select(
+    return rides.join(v, rides["park_id"] == v["__pid"], "left").select(
         "park_id",
         "park_name",
         F.coalesce("land_name", F.lit("N/A")).alias("land"),
@@ -55,63 +47,64 @@ def payload_fact_rows(payloads: DataFrame, venues: DataFrame) -> DataFrame:
         "is_open",
         F.col("collected_at").alias("timestamp_utc"),
         F.coalesce("timezone", F.lit("UTC")).alias("timezone"),
-        "received_at",
-        "position",
-    )
-    order = F.struct("received_at", "position", *[c for c in FACT_COLUMNS if c not in ("park_id", "ride_id")])
-    first = rows.groupBy("park_id", "ride_id", ts_to_second(F.col("timestamp_utc")).alias("__sec")).agg(
-        F.min(order).alias("__r")
+        facts.origin(facts.LIVE, at=F.col("received_at"), place=F.col("position")),
     )
-    return first.select(*[F.col(c) if c in ("park_id", "ride_id") else F.col(f"__r.{c}") for c in FACT_COLUMNS])
+
+
+def payload_fact_rows(payloads: DataFrame, venues: DataFrame) -> DataFrame:
+    """Payload rows -> fact rows, the earliest-received payload winning each (park, ride, second)."""
+    return facts.first_per_second(payload_rows(payloads, venues)).select(*FACT_COLUMNS)
 
 
 def run_live_ingest(spark: SparkSession, source: str, venues: DataFrame, stored: DataFrame, work: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet payload files of folder ``source`` into ``<work>/facts``; return all rows appended.
+                    max_files_per_trigger: int | None = None, after: Callable[[int], None] | None = None) -> DataFrame:
+    """Stream the Parquet payload files of folder ``source`` into the table ``<work>/facts``; return its rows.
 
-    Rows whose (park, ride, second) is already in ``stored`` or in an earlier
-    batch are skipped. Per-batch counts of payloads and unparseable payloads
-    go to ``<work>/metrics``.
+    Rows whose (park, ride, second) is in ``stored`` are skipped; of the others the
+    earliest received counts, whichever batch brought it. Per-batch counts of
+    payloads and unparseable payloads go to ``<work>/metrics``. ``after`` is called with
+    the number of each batch once its rows are stored, again if the batch is repeated.
     """
-    facts, metrics, checkpoint = f"{work}/facts", f"{work}/metrics", f"{work}/checkpoint"
+    table, metrics, checkpoint = f"{work}/facts", f"{work}/metrics", f"{work}/checkpoint"
     reader = spark.readStream.schema(PAYLOAD_ROW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
         frozen = batch.persist()
-        candidates = None
         try:
             frozen.agg(
                 F.count(F.lit(1)).alias("payloads"),
                 F.count_if(~payload_is_valid(frozen)).alias("unparseable"),
             ).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{metrics}/batch_id={batch_id}")
-            candidates = payload_fact_rows(frozen, venues).persist()
-            rows = new_rows_only(candidates, stored)
-            rows = new_rows_only(rows, earlier_batches(s, facts, batch_id, FACT_SCHEMA))
-            rows.write.mode("overwrite").parquet(f"{facts}/batch_id={batch_id}")
+            store_new(facts.first_per_second(payload_rows(frozen, venues)), stored, table, batch_id)
+            if after:
+                after(batch_id)
         finally:
-            if candidates is not None:
-                candidates.unpersist()
             frozen.unpersist()
 
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        reader.parquet(source).writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_batches(spark, facts, FACT_SCHEMA)
+    return landed(spark, table)
+
+
+def store_new(rows: DataFrame, stored: DataFrame, table: str, batch_id: int) -> None:
+    """Store the rows of a batch whose (park, ride, second) is not in ``stored``."""
+    candidates = rows.persist()
+    try:
+        facts.write_batch(new_rows_only(candidates, stored), table, batch_id)
+    finally:
+        candidates.unpersist()
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    names = [f.split()[0] for f in schema.split(", ")]
-    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(folder).select(*names)
+def landed(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a stream's table; none if no batch has run yet."""
+    return facts.read_batches(spark, table) if path_exists(spark, table) else spark.createDataFrame([], facts.FACT_SCHEMA)
 
 
 def unparseable_counts(spark: SparkSession, work: str) -> DataFrame:
