@@ -8,17 +8,14 @@ def try_cast(col: Column, data_type: str) -> Column:
     return col.try_cast(data_type)
 
 
-def decimal_number(text: Column) -> Column:
-    """Text read as a decimal number; null for anything else, also for ``12d`` and ``0x1p3``, which a cast to double accepts."""
-    return F.trim(text).try_cast("decimal(38,10)")
+def number_to_long(text: Column | str) -> Column:
+    """Decimal text, such as ``21306.0``, truncated to BIGINT; null for anything else.
 
+    A cast to double would also accept ``12d`` and ``0x1p3``. One pattern tests and cuts the text.
+    """
+    return F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.\d*)?\s*$", 1).try_cast("bigint")
 
-def number_to_long(text: Column) -> Column:
-    """Decimal text, such as ``21306.0``, truncated to BIGINT."""
-    return decimal_number(text).try_cast("bigint")
 
-
-def whole_number(text: Column) -> Column:
+def whole_number(text: Column | str) -> Column:
     """Text of a whole number, such as ``5`` or ``5.0``, as INT; null for ``5.7``."""
-    number = decimal_number(text)
-    return F.when(number == F.floor(number), number).try_cast("int")
+    return F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.0*)?\s*$", 1).try_cast("int")

@@ -128,17 +128,13 @@ def parse_poll_lines(lines: DataFrame) -> DataFrame:
 
 def parse_split_lines(split: DataFrame) -> DataFrame:
     """Typed rows from the output of :func:`split_lines` (see :func:`parse_poll_lines`)."""
-    return split.where(usable()).select(
-        "source_file",
-        "line_no",
-        number_to_long(field("id")).alias("id"),
-        field("name").alias("name"),
-        parse_bool(field("is_open")).alias("is_open"),
-        whole_number(field("wait_time")).alias("wait_time"),
-        parse_utc_instant(field("last_updated_api")).alias("last_updated_api"),
-        parse_utc_instant(field("collected_at")).alias("collected_at"),
-        field("land").alias("land"),
-    )
+    # The texts are a step of their own: each is looked up once, however often its parser refers to it.
+    texts = split.where(usable()).select("source_file", "line_no", *[field(name).alias(name) for name in POLL_COLUMNS])
+    parsers = {
+        "id": number_to_long, "is_open": parse_bool, "wait_time": whole_number,
+        "last_updated_api": parse_utc_instant, "collected_at": parse_utc_instant,
+    }
+    return texts.select("source_file", "line_no", *[parsers.get(name, F.col)(name).alias(name) for name in POLL_COLUMNS])
 
 
 def ingest_report(lines: DataFrame) -> DataFrame:
