@@ -1,11 +1,12 @@
 """Exact copies, similar documents and near vectors against plain versions on small rows."""
 
+import hashlib
 import re
 
 import numpy as np
 import pytest
 
-from waitwise.llm import vectors
+from waitwise.llm import jobs, vectors
 from waitwise.llm.exact import digest_rows, exact_duplicates, perfect_hash, slots
 from waitwise.llm.graph import components
 from waitwise.llm.similar import links_within, shingles, similar_documents
@@ -42,6 +43,14 @@ def test_exact_copies_of_history_and_load(spark):
     assert sum(r.kept for r in found) == len(groups)
 
 
+def test_exact_copies_of_a_table_with_large_ids(spark, tmp_path):
+    rows = [(2**63 - 2, "a"), (2**62 + 1, "a"), (-(2**63), "b"), (2**63 - 5, "b"), (0, "c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.keep_id, r.text_sha256) for r in jobs.exact_duplicates(spark, str(tmp_path)).collect()}
+    first = {"a": 2**62 + 1, "b": -(2**63), "c": 0}
+    assert found == {k: (first[t], hashlib.sha256(t.encode()).hexdigest()) for k, t in rows}
+
+
 def test_exact_copies_of_empty_tables(spark):
     none = digest_rows(spark.createDataFrame([], DOCS))
     assert exact_duplicates(none, none).count() == 0
@@ -89,6 +98,16 @@ def test_pages_of_one_template_find_their_only_partner(spark, pair, own):
     assert {r.doc_id: r.component_id for r in found} == {k: k // 2 * 2 for k, _ in rows}
 
 
+def test_a_large_group_of_near_copies_and_a_partner_of_one_member(spark):
+    base = [f"b{k}" for k in range(400)]
+    rows = [(k, " ".join([f"s{k}", *base[:200], f"m{k}", *base[200:]])) for k in range(5000)]
+    # Like document 17 alone: it shares that one's own words, and lacks so many others that no further copy is near enough.
+    rows.append((9000, " ".join(["s17", *base[:200], "m17", *base[200:325]])))
+    rows.append((9001, " ".join([*base[:250], *(f"x{k}" for k in range(100))])))
+    found = {r.doc_id: r.component_id for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict.fromkeys(range(5000), 0) | {9000: 0, 9001: 9001}
+
+
 def test_links_within_equal_all_pairs_for_more_than_one_group():
     sets = [s for s in map(shingles, texts(3)) if len(s)]
     found = {frozenset(p) for p in zip(*(x.tolist() for x in links_within(sets)))}

@@ -48,7 +48,14 @@ def test_groups_are_swapped_next_to_signs():
 def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
-    assert jobs.scored(docs, labels).first().predicted in (0, 1)
+    found = jobs.scored(docs, labels).first()
+    assert found.predicted == 0 and found.score < 1e-9
+
+
+def test_pipeline_without_labels_drops_nothing_as_toxic(spark, data_root, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
 
 
 def test_pipeline_keeps_columns_and_clean_documents(spark, data_root):

@@ -126,7 +126,7 @@ def exact_duplicates(history: DataFrame, load: DataFrame) -> DataFrame:
     """
     spark = history.sparkSession
     load = load.withColumn("row", F.col("row") + LOADED)
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), history.count() // SHARD_DIGESTS + 1)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (history.count() + load.count()) // SHARD_DIGESTS + 1)
     groups = merge_groups(saved(build_index(digest_groups(history), shards)), digest_groups(load), shards)
     found = history.unionByName(load).join(groups, "digest")
     return found.select("doc_id", F.expr(f"nullif(first_id, {NO_ID})").alias("keep_id"), F.col("copies").alias("group_size"),

@@ -28,7 +28,7 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents with equal text; the older half of the ids is the history that the newer half is looked up in."""
     rows = exact.digest_rows(_read(spark, root, "documents"))
-    middle = rows.agg(F.floor((F.min("doc_id") + F.max("doc_id")) / 2)).first()[0]
+    middle = rows.agg(F.expr("min(doc_id) div 2 + max(doc_id) div 2")).first()[0]  # their sum could overflow
     old = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
     found = exact.exact_duplicates(rows.where(old), rows.where(~old))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -3,9 +3,11 @@
 Min-hash keys put similar documents into common parts of the corpus. In each
 part they form small groups; a group stores the union of its members' shingles.
 A document's overlap with that union bounds its overlap with any member, so only
-groups that could hold a partner are opened and compared exactly. Parts that are
-too large are split again and again by further min-hashes, each time in another
-way, which finds most links there. The rest is searched exactly: two similar
+groups that could hold a partner are opened and compared exactly. In parts that are
+too large, documents are first compared with a few of their part, which links
+most of a group of near copies at once. Those left are split again and again by
+further min-hashes, each time in another way, which finds most of their
+links. The rest is searched exactly: two similar
 documents share one of their rarest shingles, so all documents with a common rare
 shingle are compared unless they are in one group already.
 """
@@ -32,6 +34,7 @@ PART = 1024
 POOL = 2048
 RARITY_SAMPLE, RARITY_TOKENS = 4_096, 200_000
 GROUP = 16
+MODELS, SALTS = 8, 64
 
 _rng = np.random.default_rng(11)
 SEEDS = _rng.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
@@ -119,6 +122,25 @@ def _link_parts(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
 
 
+def _near_models(large: DataFrame) -> DataFrame:
+    """(a, b): documents of large parts and a similar one among ``MODELS`` of their part, which are picked by hash.
+
+    The models of a part are repeated for ``SALTS`` slices of its documents, so that a part that holds
+    much of the corpus is shared out. A part has over ``PART`` documents, so the copies are fewer than those.
+    """
+    picked = [F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id"))["doc_id"] for k in range(MODELS)]
+    chosen = large.groupBy("part").agg(F.array_distinct(F.array(*picked)).alias("ids")).select("part", F.explode("ids").alias("doc_id"))
+    models = large.join(chosen, ["part", "doc_id"]).groupBy("part").agg(F.collect_list(F.struct("doc_id", "tokens")).alias("models"))
+    slices = models.select("part", "models", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("slice"))
+
+    def similar(model: F.Column) -> F.Column:
+        both = F.size(F.array_intersect(model["tokens"], F.col("tokens")))
+        return 100 * both >= LEAST * (F.size(model["tokens"]) + F.size("tokens") - both)
+
+    met = large.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(slices, ["part", "slice"])
+    return met.select(F.col("doc_id").alias("a"), F.get(F.filter("models", similar), F.lit(0))["doc_id"].alias("b")).where("b is not null")
+
+
 def _split(large: DataFrame) -> DataFrame:
     """(doc_id, part) with parts of at most about ``PART`` documents, several for each document of ``large`` (doc_id, ways)."""
     rest = large.select("doc_id", F.explode(F.sequence(F.lit(0), F.lit(ROUNDS - 1))).alias("way"), "ways").select(
@@ -216,9 +238,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     small = sets.where("ways is null").select("doc_id", "part", "tokens")
     large = sets.where("ways is not null")
     tokens = sets.select("doc_id", "tokens")
-    met = _split(large.select("doc_id", "ways")).join(tokens, "doc_id").select("doc_id", "part", "tokens")
+    near = saved(_near_models(large.select("doc_id", "part", "tokens")))
+    apart = large.join(near.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    met = _split(apart.select("doc_id", "ways")).join(tokens, "doc_id").select("doc_id", "part", "tokens")
     tasks = lambda n: max(int(spark.conf.get("spark.sql.shuffle.partitions")), n // (4 * PART)) * 4
-    found = _links(small.union(met), tasks(rows.count()))
+    found = _links(small.union(met), tasks(rows.count())).union(near.where("a <> b"))
     if not large.isEmpty():
         found = saved(found)
         unmet = saved(_unmet(large, components(found)))

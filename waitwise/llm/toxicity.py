@@ -153,8 +153,9 @@ def fit(docs: DataFrame, labels: DataFrame, fairness: float = 1.0) -> dict[str,
     """Weight of each chosen feature, and the bias under the empty name.
 
     ``labels`` holds (doc_id, toxic 0 or 1); rows without either are left out,
-    and an id labelled twice counts as toxic if one label says so. Without
-    labels of both kinds every text scores the share of toxic labels.
+    and an id labelled twice counts as toxic if one label says so. With labels of
+    one kind alone every text scores as that kind. Without any label nothing is
+    known to be toxic, and every text scores 0.
     """
     rows = training_rows(docs, labels).persist()
     chosen = choose_features(rows)
@@ -171,7 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame, fairness: float = 1.0) -> dict[str,
     rows.unpersist()
     y = np.array([r.toxic for r in found], np.float32)
     if not len(y) or y.min() == y.max():
-        return {"": 30.0 * (2 * float(y[0]) - 1) if len(y) else 0.0}
+        return {"": 30.0 if len(y) and y[0] else -30.0}
 
     def matrix(lists: list[list[int]]) -> np.ndarray:
         out = np.zeros((len(lists), len(chosen)), np.float32)
