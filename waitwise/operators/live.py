@@ -73,10 +73,10 @@ def live_trend(payloads: DataFrame, history: DataFrame, venues: DataFrame, attra
     rides now listed are read on past the scan. A trend needs an open ride with such a wait.
     """
     queueing = F.col("wait_time").between(1, 300)
-    rides = with_local_parts(with_zone(current_rides(payloads, attractions), venues), ts_col="collected_at", parts=("hour",))
+    rides = with_local_parts(with_zone(current_rides(payloads, attractions), venues), venues, ts_col="collected_at", parts=("hour",))
     listed = small(rides.select("park_id", "ride_id").distinct())
     past = history.select("park_id", "ride_id", "wait_time", "timestamp_utc").where(queueing).join(listed, ["park_id", "ride_id"], "left_semi")
-    usual = with_local_parts(with_zone(past, venues), parts=("hour",)).groupBy("park_id", "ride_id", "hour").agg(F.avg("wait_time").alias("usual_wait"))
+    usual = with_local_parts(with_zone(past, venues), venues, parts=("hour",)).groupBy("park_id", "ride_id", "hour").agg(F.avg("wait_time").alias("usual_wait"))
     change = F.when(F.col("is_open") & queueing, F.col("wait_time") - F.col("usual_wait"))
     return rides.join(usual, ["park_id", "ride_id", "hour"], "left").select(
         "park_id", "position", "ride_id", title_case(F.col("name")).alias("name"), "hour", "wait_time", "usual_wait", change.alias("change"),

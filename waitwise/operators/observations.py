@@ -26,7 +26,7 @@ def attach_timezone(obs: DataFrame, venues: DataFrame) -> DataFrame:
 def with_local_time(obs: DataFrame, venues: DataFrame,
                     parts: tuple[str, ...] = ("local_ts", "local_date", "year", "hour", "minute")) -> DataFrame:
     """Add zone and the chosen parts of the park's wall time (DST-aware)."""
-    return with_local_parts(with_zone(obs, venues), parts=parts)
+    return with_local_parts(with_zone(obs, venues), venues, parts=parts)
 
 
 def keep_rides(obs: DataFrame, attractions: DataFrame, list_name: str = "clean") -> DataFrame:
@@ -90,7 +90,7 @@ def derive_open_flag(obs: DataFrame, rule: str = "zero_closes") -> DataFrame:
 
 def keep_local_hours(obs: DataFrame, venues: DataFrame, lo: int = 8, hi: int = 22) -> DataFrame:
     """Rows whose local whole hour is in [lo, hi]; adds local_ts."""
-    z = with_local_parts(with_zone(obs, venues, "__zone"), zone_col="__zone", parts=("local_ts", "hour"))
+    z = with_local_parts(with_zone(obs, venues, "__zone"), venues, zone_col="__zone", parts=("local_ts", "hour"))
     return z.where(F.col("hour").between(lo, hi)).select(*obs.columns, "local_ts")
 
 
@@ -112,7 +112,7 @@ def slice_day(obs: DataFrame, venues: DataFrame, park_id: int, day: str) -> Data
     """One park's rows on one local date, with local_ts."""
     d = F.lit(day).cast("date")
     near = near_day(obs, park_id, day)
-    z = with_local_parts(with_zone(near, venues, "__zone"), zone_col="__zone", parts=("local_ts", "local_date"))
+    z = with_local_parts(with_zone(near, venues, "__zone"), venues, zone_col="__zone", parts=("local_ts", "local_date"))
     return z.where(F.col("local_date") == d).select(*obs.columns, "local_ts")
 
 
@@ -139,7 +139,7 @@ def with_calendar(rows: DataFrame, operating_days: DataFrame, date_col: str,
 def keep_open_days(obs: DataFrame, operating_days: DataFrame, park_id: int = HOME_PARK_ID,
                    zone: str = HOME_ZONE) -> DataFrame:
     """Home-park rows whose local date is an open day given once in the calendar."""
-    rows = with_local_parts(obs.where(F.col("park_id") == park_id).withColumn("__zone", F.lit(zone)),
+    rows = with_local_parts(obs.where(F.col("park_id") == park_id).withColumn("__zone", F.lit(zone)), zone,
                             zone_col="__zone", parts=("local_date",), prefix="__")
     joined = with_calendar(rows, operating_days, "__local_date", park_id)
     return joined.where(F.col("park_open") == F.lit(True)).select(*obs.columns)
@@ -148,7 +148,7 @@ def keep_open_days(obs: DataFrame, operating_days: DataFrame, park_id: int = HOM
 def keep_opening_hours(obs: DataFrame, operating_days: DataFrame, park_id: int = HOME_PARK_ID,
                        zone: str = HOME_ZONE) -> DataFrame:
     """As :func:`keep_open_days`, and opening <= local time of day <= closing."""
-    rows = with_local_parts(obs.where(F.col("park_id") == park_id).withColumn("__zone", F.lit(zone)),
+    rows = with_local_parts(obs.where(F.col("park_id") == park_id).withColumn("__zone", F.lit(zone)), zone,
                             zone_col="__zone", parts=("local_micros", "local_date"), prefix="__")
     joined = with_calendar(rows, operating_days, "__local_date", park_id)
     tod = F.pmod(F.col("__local_micros"), F.lit(86_400_000_000))

@@ -17,7 +17,7 @@ def in_opening_hours(obs: DataFrame, venues: DataFrame, operating_days: DataFram
     Parks with a calendar follow its opening and closing times; others count
     as open in the local hours ``lo`` to ``hi``.
     """
-    local = with_local_parts(with_zone(obs, venues), parts=("local_micros", "local_date", "hour"))
+    local = with_local_parts(with_zone(obs, venues), venues, parts=("local_micros", "local_date", "hour"))
     known = small(operating_days.select(F.col("park_id").alias("__known")).distinct())
     calendar = small(load_operating_calendar(operating_days).where("valid").select(
         F.col("park_id").alias("__park"), F.col("date").alias("__date"), "opening_us", "closing_us"))

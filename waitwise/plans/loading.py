@@ -65,7 +65,7 @@ def backfill_home_gap_rows(lines: DataFrame, attractions: DataFrame, aliases: Da
     day = F.try_to_date(F.regexp_extract(name, HOME_FILE_PATTERN, 1), "yyyy-MM-dd")
     files = lines.where(name.rlike(HOME_FILE_PATTERN) & day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     parsed = keep_allowed(parse_poll_lines(files), attractions, "live", id_col="id").withColumn("__zone", F.lit(HOME_ZONE))
-    local = with_local_parts(parsed, ts_col="collected_at", zone_col="__zone", parts=("hour",), prefix="__")
+    local = with_local_parts(parsed, HOME_ZONE, ts_col="collected_at", zone_col="__zone", parts=("hour",), prefix="__")
     kept = local.where(F.col("__hour").between(lo_hour, hi_hour)).withColumn("is_open", open_flag("zero_closes"))
     kept = kept.where(F.col("wait_time") <= 300)
     rows = kept.select(
@@ -221,7 +221,7 @@ def consolidate_yearly_rows(archive: DataFrame, first_year: int = 2023, last_yea
         ),
     ).select(F.col("year").alias("__y"), F.col("data_local").alias("__d"), F.col("source_file").alias("__f"), "__before")
     joined = rows.join(
-        F.broadcast(before),
+        small(before),
         rows["year"].eqNullSafe(before["__y"]) & rows["data_local"].eqNullSafe(before["__d"])
         & (rows["source_file"] == before["__f"]),
     )
