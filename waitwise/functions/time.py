@@ -50,17 +50,11 @@ def parse_utc_instant(text: Column | str) -> Column:
 
     ``2024-09-24T12:09:20.000Z``, ``2024-09-24 12:09:20+00:00`` and
     ``2024-09-24 12:09:20`` all parse; anything else (such as
-    ``not available`` or a bare ``12:30:00``) gives null. The tests for a full date
-    and for a zone use plain string checks:
-    handing the parser an invalid zone suffix would make it raise and catch
-    an exception for every row.
+    ``not available`` or a bare ``12:30:00``) gives null. Each step refers to the text once, so
+    filters that repeat the expression stay cheap.
     """
-    t = F.trim(_col(text))
-    has_zone = t.endswith(F.lit("Z")) | (
-        F.substring(t, -6, 1).isin("+", "-") & (F.substring(t, -3, 1) == F.lit(":"))
-    )
-    has_date = (F.substring(t, 5, 1) == "-") & (F.substring(t, 8, 1) == "-")
-    return try_cast(F.when(has_date, F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))), "timestamp")
+    dated = F.regexp_extract(_col(text), r"^\s*(\d{4}-\d{2}-\d{2}.*?)\s*$", 1)
+    return try_cast(F.regexp_replace(dated, r"^(.{10}(?:[ T][\d:.]*)?)$", "$1Z"), "timestamp")
 
 
 def parse_date_any(text: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from waitwise.functions.cast import number_to_long, whole_number
 from waitwise.sources.archive import local_instant
-from waitwise.sources.polls import field, ingest_report, parse_bool, parse_poll_lines, split_lines, usable, with_header_fields
+from waitwise.sources.polls import field, filled, ingest_report, parse_bool, parse_poll_lines, split_lines, usable, with_header_fields
 
 ARCHIVE_NAME = r"^\d{2}\.csv$"
 
@@ -58,8 +58,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_lines(lines: DataFrame) -> DataFrame:
     return split_lines(lines).where(usable()).select(
-        "source_file", field("id").alias("id"), field("name").alias("name"), parse_bool(field("is_open")).alias("is_open"),
-        whole_number(field("wait_time")).alias("wait_time"), field("data_local").alias("data_local"), field("hora_local").alias("hora_local"))
+        "source_file", filled("id").alias("id"), filled("name").alias("name"), parse_bool(field("is_open")).alias("is_open"),
+        whole_number(field("wait_time")).alias("wait_time"), filled("data_local").alias("data_local"), filled("hora_local").alias("hora_local"))
 
 
 def read_backup(spark: SparkSession, folder: str) -> DataFrame:

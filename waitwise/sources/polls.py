@@ -99,9 +99,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def field(name: str) -> Column:
-    idx = F.array_position(F.col("header_fields"), F.lit(name)).cast("int")
-    value = F.when((idx > 0) & (idx <= F.size("fields")), F.try_element_at(F.col("fields"), idx))
-    return F.nullif(value, F.lit(""))
+    """The text under the header ``name``, perhaps empty; null if the line or the header lacks it."""
+    return F.get("fields", F.array_position("header_fields", F.lit(name)).cast("int") - 1)
+
+
+def filled(name: str) -> Column:
+    """As :func:`field`, but null if empty."""
+    return F.nullif(field(name), F.lit(""))
 
 
 def usable() -> Column:
@@ -128,13 +132,18 @@ def parse_poll_lines(lines: DataFrame) -> DataFrame:
 
 def parse_split_lines(split: DataFrame) -> DataFrame:
     """Typed rows from the output of :func:`split_lines` (see :func:`parse_poll_lines`)."""
-    # The texts are a step of their own: each is looked up once, however often its parser refers to it.
-    texts = split.where(usable()).select("source_file", "line_no", *[field(name).alias(name) for name in POLL_COLUMNS])
-    parsers = {
-        "id": number_to_long, "is_open": parse_bool, "wait_time": whole_number,
-        "last_updated_api": parse_utc_instant, "collected_at": parse_utc_instant,
-    }
-    return texts.select("source_file", "line_no", *[parsers.get(name, F.col)(name).alias(name) for name in POLL_COLUMNS])
+    # Filters on these columns move down and repeat their expressions, so each refers to its text once.
+    return split.where(usable()).select(
+        "source_file",
+        "line_no",
+        number_to_long(field("id")).alias("id"),
+        filled("name").alias("name"),
+        parse_bool(field("is_open")).alias("is_open"),
+        whole_number(field("wait_time")).alias("wait_time"),
+        parse_utc_instant(field("last_updated_api")).alias("last_updated_api"),
+        parse_utc_instant(field("collected_at")).alias("collected_at"),
+        filled("land").alias("land"),
+    )
 
 
 def ingest_report(lines: DataFrame) -> DataFrame:
