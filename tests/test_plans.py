@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from waitwise import jobs
+from waitwise.plans import loading
+from waitwise.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -49,5 +51,6 @@ def test_poll_headers_are_broadcast(spark, root):
 
 
 def test_loads_read_stored_rows_of_the_batch_days_only(spark, root):
-    p = plan(jobs.load_archive_incremental(spark, root))
+    archive, attractions, stored = (read_table(spark, root, name) for name in ("archive_rows", "attractions", "wait_history"))
+    p = plan(loading.load_archive_incremental_rows(archive, attractions, stored))
     assert "LeftSemi" in p and "LeftAnti" in p

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitwise import FACT_COLUMNS, facts, FIXED_OFFSET_HOURS, HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE
+from waitwise import FACT_COLUMNS, FIXED_OFFSET_HOURS, HOME_PARK_ID, HOME_PARK_NAME, HOME_ZONE, facts
 from waitwise.dims import keep_allowed, small
 from waitwise.functions.time import ts_to_second
 from waitwise.operators.localtime import with_local_parts
