@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from waitwise import jobs
+from waitwise.operators import dedup
 from waitwise.plans import loading
 from waitwise.sources.tables import read_table
 
@@ -45,6 +48,15 @@ def test_deduplication_aggregates_instead_of_windowing(spark, root):
     assert "partial_min" in p
 
 
+@pytest.mark.parametrize("rows", [
+    lambda obs, venues, aliases: dedup.dedup_minute(obs),
+], ids=["dedup_minute"])
+def test_input_splits_are_not_aggregated_by_nearly_unique_keys(spark, root, rows):
+    p = plan(rows(*(read_table(spark, root, name) for name in ("wait_history", "venues", "name_aliases"))))
+    below = re.findall(r" Exchange hashpartitioning\((?:park_id|__pid).*\n(.*)", p)
+    assert "Aggregate" not in "".join(below[-1:])
+
+
 def test_poll_headers_are_broadcast(spark, root):
     p = plan(jobs.parse_poll_files(spark, root))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p

@@ -1,9 +1,10 @@
 """Per-minute deduplication of overlapping loads.
 
 Written as aggregations, not windows: ``min`` of a struct whose leading
-fields are the ordering keys picks the first row of each group, and partial
-aggregation collapses repeats map-side, so a hot ride or park never lands in
-one task as a whole group.
+fields are the ordering keys picks the first row of each group. Few samples
+share a minute, so rows are dealt out by ride and minute before they are
+aggregated: a partial aggregate would hold all rows of an input split in
+memory to remove next to none.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ def minute_of(ts: str = "timestamp_utc"):
     return F.date_trunc("minute", F.col(ts))
 
 
+MINUTE_KEYS = ["park_id", "ride_id", "__minute"]
+
+
 def dedup_minute(obs: DataFrame) -> DataFrame:
     """Keep the first sample per (park_id, ride_id, UTC minute); the row keeps its seconds.
 
@@ -36,7 +40,7 @@ def dedup_minute(obs: DataFrame) -> DataFrame:
             *[F.col(c) for c in rest],
         )
     ).alias("__row")
-    grouped = obs.groupBy("park_id", "ride_id", minute_of().alias("__minute")).agg(pick)
+    grouped = obs.withColumn("__minute", minute_of()).repartition(*MINUTE_KEYS).groupBy(*MINUTE_KEYS).agg(pick)
     return grouped.select(
         *[F.col("park_id") if c == "park_id" else F.col("ride_id") if c == "ride_id" else F.col(f"__row.{c}") for c in FACT_COLUMNS]
     )
