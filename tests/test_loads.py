@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import json
 
 import pytest
@@ -68,8 +69,8 @@ def test_jsonl_round_trip(spark, data_root, tmp_path):
     back = jobs.export_observations_jsonl(spark, root, out=out)
     src = read_table(spark, root, "wait_history").withColumn("timestamp_utc", F.date_trunc("second", "timestamp_utc"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, src.select(*FACT_COLUMNS).collect()), key=repr)
-    first_file = sorted(glob.glob(f"{out}/*.json"))[0]
-    record = json.loads(open(first_file, encoding="utf-8").readline())
+    first_file = sorted(glob.glob(f"{out}/*.json.gz"))[0]
+    record = json.loads(gzip.open(first_file, "rt", encoding="utf-8").readline())
     assert set(record) == set(FACT_COLUMNS)
     assert len(record["timestamp_utc"]) == 19
 

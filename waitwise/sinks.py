@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+JSONL_ROWS = 1_000_000
+
 
 def write_archive_months(archive: DataFrame, root: str, fmt: str = "parquet") -> None:
     """Write archive rows partitioned by year and month, replacing only the months present.
@@ -29,9 +31,15 @@ def write_archive_months(archive: DataFrame, root: str, fmt: str = "parquet") ->
 
 
 def write_jsonl(rows: DataFrame, path: str) -> None:
-    """Newline-delimited JSON: nulls written as null, instants as UTC ``yyyy-MM-dd HH:mm:ss``."""
+    """Newline-delimited JSON: nulls written as null, instants as UTC ``yyyy-MM-dd HH:mm:ss``.
+
+    Records repeat their keys and names, so the files are compressed with gzip. Such a file is
+    read by one task, so none holds more than ``JSONL_ROWS`` records.
+    """
     (
         rows.write.mode("overwrite")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", JSONL_ROWS)
         .option("ignoreNullFields", False)
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .option("timeZone", "UTC")
