@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from waitwise import jobs
-from waitwise.operators import dedup
+from waitwise import facts, jobs
+from waitwise.operators import dedup, observations
 from waitwise.plans import loading
 from waitwise.sources.tables import read_table
 
@@ -50,7 +50,9 @@ def test_deduplication_aggregates_instead_of_windowing(spark, root):
 
 @pytest.mark.parametrize("rows", [
     lambda obs, venues, aliases: dedup.dedup_minute(obs),
-], ids=["dedup_minute"])
+    lambda obs, venues, aliases: facts.first_per_second(obs.withColumn("origin", facts.origin(facts.ARCHIVE))),
+    lambda obs, venues, aliases: observations.stored_keys(obs),
+], ids=["dedup_minute", "first_per_second", "stored_keys"])
 def test_input_splits_are_not_aggregated_by_nearly_unique_keys(spark, root, rows):
     p = plan(rows(*(read_table(spark, root, name) for name in ("wait_history", "venues", "name_aliases"))))
     below = re.findall(r" Exchange hashpartitioning\((?:park_id|__pid).*\n(.*)", p)

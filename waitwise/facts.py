@@ -40,12 +40,14 @@ def utc_month(ts: Column) -> Column:
 def first_per_second(rows: DataFrame) -> DataFrame:
     """Of the rows with the same (park, ride, UTC second), the one with the first origin.
 
-    Equal origins go by instant, wait, name and flag, nulls last. An aggregate of
-    ``min``, so repeats collapse before the shuffle.
+    Equal origins go by instant, wait, name and flag, nulls last. Rows are dealt out
+    by key before they are aggregated, since a partial aggregate would sort all
+    rows of an input split in memory.
     """
     ties = [c for name in ("timestamp_utc", "wait_time", "ride_name", "is_open") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
     row = F.min(F.struct("origin", *ties, "park_name", "land", "timezone")).alias("first")
-    found = rows.groupBy("park_id", "ride_id", ts_to_second("timestamp_utc").alias("second")).agg(row)
+    keys = ["park_id", "ride_id", "second"]
+    found = rows.withColumn("second", ts_to_second("timestamp_utc")).repartition(*keys).groupBy(*keys).agg(row)
     return found.select(*[c if c in ("park_id", "ride_id") else f"first.{c}" for c in FACT_COLUMNS], "first.origin")
 
 
