@@ -25,12 +25,18 @@ def _sums() -> list[Column]:
     return [F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for value, name in zip(found, SUMS)]
 
 
+def _dealt(rows: DataFrame, keys: list[str]):
+    """Groups of rows dealt out by their keys first: a cell has few rows, so partial sums would fill memory and save little."""
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def ride_cells(obs: DataFrame, venues: DataFrame, aliases: DataFrame) -> DataFrame:
     """Sums and counts per park, local date, hour, quarter of an hour and dashboard name."""
     local = with_local_time(obs.select("park_id", "ride_name", "wait_time", "timestamp_utc"), venues, ("local_date", "hour", "minute"))
     named = replace_exact(local, "ride_name", "name", aliases, [DASHBOARD_ALIASES])
     bucket = (F.floor(F.col("minute") / 15) * 15).cast("int")
-    return named.groupBy("park_id", F.col("local_date").alias("data_local"), "hour", bucket.alias("minute_bucket"), "name").agg(*_sums())
+    cells = named.select("park_id", F.col("local_date").alias("data_local"), "hour", bucket.alias("minute_bucket"), "name", "wait_time")
+    return _dealt(cells, CELL).agg(*_sums())
 
 
 def park_minutes(obs: DataFrame, venues: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def park_minutes(obs: DataFrame, venues: DataFrame) -> DataFrame:
 
 def added(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Rollup rows of several parts added up."""
-    return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMS])
+    return _dealt(parts, keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in SUMS])
 
 
 def _mean(total: str, count: str) -> Column:
