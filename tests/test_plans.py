@@ -50,10 +50,11 @@ def test_deduplication_aggregates_instead_of_windowing(spark, root):
 
 @pytest.mark.parametrize("rows", [
     lambda obs, venues, aliases: dedup.dedup_minute(obs),
+    lambda obs, venues, aliases: dedup.duplicate_report(obs),
     lambda obs, venues, aliases: facts.first_per_second(obs.withColumn("origin", facts.origin(facts.ARCHIVE))),
     lambda obs, venues, aliases: rollup.ride_cells(obs, venues, aliases),
     lambda obs, venues, aliases: observations.stored_keys(obs),
-], ids=["dedup_minute", "first_per_second", "ride_cells", "stored_keys"])
+], ids=["dedup_minute", "duplicate_report", "first_per_second", "ride_cells", "stored_keys"])
 def test_input_splits_are_not_aggregated_by_nearly_unique_keys(spark, root, rows):
     p = plan(rows(*(read_table(spark, root, name) for name in ("wait_history", "venues", "name_aliases"))))
     below = re.findall(r" Exchange hashpartitioning\((?:park_id|__pid).*\n(.*)", p)

@@ -49,9 +49,13 @@ def dedup_minute(obs: DataFrame) -> DataFrame:
 def duplicate_report(obs: DataFrame) -> DataFrame:
     """Per park: rows before, rows after per-minute dedup, and rows removed.
 
-    Two aggregation steps: count per (park, ride, minute), then per park.
+    Two aggregation steps: count per (park, ride, minute), then per park. The number of
+    partitions is given, so that small ones aren't merged: keys take some twenty times
+    the memory that they take in a shuffle.
     """
-    per_minute = obs.groupBy("park_id", "ride_id", minute_of().alias("__m")).agg(F.count(F.lit(1)).alias("n"))
+    keys = obs.select("park_id", "ride_id", minute_of().alias("__minute"))
+    dealt = keys.repartition(int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *MINUTE_KEYS)
+    per_minute = dealt.groupBy(*MINUTE_KEYS).agg(F.count(F.lit(1)).alias("n"))
     out = per_minute.groupBy("park_id").agg(
         F.sum("n").cast("bigint").alias("rows_before"),
         F.count(F.lit(1)).cast("bigint").alias("rows_after"),
