@@ -9,7 +9,7 @@ import pytest
 from waitwise.llm import jobs, vectors
 from waitwise.llm.exact import digest_rows, exact_duplicates, perfect_hash, slots
 from waitwise.llm.graph import components
-from waitwise.llm.similar import links_within, shingles, similar_documents
+from waitwise.llm.similar import _rare_tokens, links_within, shingles, similar_documents
 from waitwise.llm.vectors import near_duplicates
 
 DOCS = "doc_id long, text string, keep_id string"
@@ -160,3 +160,12 @@ def test_near_vectors_of_several_lengths(spark):
 
 def test_near_vectors_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("sets,rarest", [([[1, 2, 3], [2, 3, 4], [3, 4, 5]], [1, 2, 5]), ([[1], [2]], [1, 2])], ids=["shared", "none shared"])
+def test_common_shingles_reach_the_driver_as_columns(spark, monkeypatch, sets, rarest):
+    large = spark.createDataFrame([(k, 1, tokens) for k, tokens in enumerate(sets)], "doc_id long, part long, tokens array<long>")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(large), "collect", lambda self: pytest.fail("rows were collected one by one"))
+        rare = _rare_tokens(large)
+    assert sorted((r.doc_id, r.token) for r in rare.collect()) == list(enumerate(rarest))
